@@ -183,24 +183,18 @@ class ModelTables:
         return getattr(self, name)
 
 
-def store_totals(
-    bills_head: DataFrame,
-    bills_item: DataFrame,
-    traffic: DataFrame,
-    all_coupons: DataFrame,
-    linked_coupons: DataFrame,
-    promos: DataFrame,
-) -> StoreTotals:
-    """The four per-store aggregates from model tables.
-
-    Coupons are priced from all coupon rows (unmatched ones simply find no match), while
-    ``promo_sold`` counts the linked coupons.
+def store_totals(model: ModelTables) -> StoreTotals:
+    """The four per-store aggregates from the model tables.
+
+    Coupons are priced from the linked coupons: a coupon prices only if it matches both a
+    receipt item and a promotion on that product, which is exactly what linking keeps, so
+    pricing all coupon rows would give the same result with a larger join.
     """
     return StoreTotals(
-        sales=store_sales(bill_lines(bills_head, bills_item)),
-        discounts=store_discounts(coupon_discounts(all_coupons, bills_item, promos)),
-        traffic=store_traffic(traffic),
-        coupon_counts=store_coupon_counts(linked_coupons),
+        sales=store_sales(bill_lines(model.bills_head, model.bills_item)),
+        discounts=store_discounts(coupon_discounts(model.coupons, model.bills_item, model.promos)),
+        traffic=store_traffic(model.traffic),
+        coupon_counts=store_coupon_counts(model.coupons),
     )
 
 
@@ -209,15 +203,11 @@ def store_performance(stores: DataFrame, totals: StoreTotals) -> DataFrame:
     return to_mart_schema(mart_measures(store_spine(stores, totals))).orderBy("plant").select(*MART_COLUMNS)
 
 
+def store_performance_from_model(model: ModelTables) -> DataFrame:
+    """The store mart from the seven model tables."""
+    return store_performance(model.stores, store_totals(model))
+
+
 def store_performance_from_raw(raw: RawSources) -> DataFrame:
     """The store mart straight from the raw landing tables."""
-    model = ModelTables.from_raw(raw)
-    totals = store_totals(
-        model.bills_head,
-        model.bills_item,
-        model.traffic,
-        raw.coupons,
-        link_coupons(raw.coupons, raw.receipt_lines, raw.promos),
-        raw.promos,
-    )
-    return store_performance(raw.stores, totals)
+    return store_performance_from_model(ModelTables.from_raw(raw))
