@@ -118,12 +118,12 @@ def store_spine(stores: DataFrame, totals: StoreTotals) -> DataFrame:
     return spine
 
 
-def mart_measures(spine: DataFrame) -> DataFrame:
+def mart_measures(spine: DataFrame, keys: tuple[str, ...] = ("plant", "store_name")) -> DataFrame:
     """The 14 mart columns from the joined totals.
 
     Missing totals are 0; every ratio is 0 where its divisor is 0; money and ratios are rounded
     half away from zero to cents once, at the end. ``net_revenue`` subtracts the unrounded
-    discount.
+    discount. ``keys`` are the grouping columns carried through.
     """
     gross = F.coalesce(F.col("gross_revenue"), F.lit(0)).cast(MONEY)
     discount = F.coalesce(F.col("discount"), F.lit(0)).cast("decimal(28,12)")
@@ -132,8 +132,7 @@ def mart_measures(spine: DataFrame) -> DataFrame:
     visitors = F.coalesce(F.col("traffic"), F.lit(0)).cast("bigint")
     coupons = F.coalesce(F.col("promo_sold"), F.lit(0)).cast("bigint")
     return spine.select(
-        F.col("plant"),
-        F.col("store_name"),
+        *[F.col(k) for k in keys],
         gross.alias("gross_revenue"),
         round_money(discount).alias("discount"),
         round_money(gross - discount).alias("net_revenue"),
