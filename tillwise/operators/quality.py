@@ -252,3 +252,34 @@ def first_failure(gate_rows: list) -> tuple[str, int] | None:
         if row["failures"] > 0:
             return row["check_name"], row["failures"]
     return None
+
+
+# Line quarantine -----------------------------------------------------------------------------
+
+LINE_REASONS = ("null", "unknown store", "negative revenue", "non-positive quantity")
+
+
+def quarantine_reason(known_store: Column) -> Column:
+    """The first model constraint a receipt line breaks, or null for a loadable line."""
+    required = ["plant", "calday", "material", "rpa_sat", "qty"]
+    return (
+        F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required]), LINE_REASONS[0])
+        .when(~known_store, LINE_REASONS[1])
+        .when(F.col("rpa_sat") < 0, LINE_REASONS[2])
+        .when(F.col("qty") <= 0, LINE_REASONS[3])
+    )
+
+
+def split_lines(clean_lines: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid lines, invalid lines with their reason) of copy-free receipt lines.
+
+    The store list is a small dimension: a left join with a found-flag keeps every line once.
+    """
+    known = stores.select("plant").distinct().withColumn("_known", F.lit(True))
+    flagged = clean_lines.join(known, "plant", "left").withColumn(
+        "reason", quarantine_reason(F.col("_known").isNotNull())
+    )
+    columns = list(clean_lines.columns)
+    valid = flagged.filter(F.col("reason").isNull()).select(*columns)
+    invalid = flagged.filter(F.col("reason").isNotNull()).select(*columns, "reason")
+    return valid, invalid

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import analytics as A
+from tillwise.operators import baskets as B
+from tillwise.operators import sketches as S
 from tillwise.operators import mart as M
 from tillwise.operators import normalize as N
 from tillwise.sources.raw import RawSources
@@ -143,3 +146,52 @@ def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
         .unionByName(A.duplicate_rows(raw.traffic_intervals, "traffic_intervals"))
         .unionByName(A.duplicate_rows(raw.coupons, "coupons"))
     )
+
+
+def bill_amount_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median receipt amount per store."""
+    amounts = A.receipt_amounts(_lines(spark, source_dir))
+    medians = S.exact_median(amounts, "plant", "amount", scale=3)
+    return medians.select("plant", F.col("n").cast("bigint").alias("receipts"), F.col("median").alias("median_amount"))
+
+
+def approx_bill_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile receipt amount per store."""
+    amounts = A.receipt_amounts(_lines(spark, source_dir))
+    q = S.approx_quantiles(amounts, "plant", "amount", [0.5, 0.9])
+    return q.select(
+        "plant",
+        F.col("n").cast("bigint").alias("receipts"),
+        F.col("q")[0].cast("decimal(18,2)").alias("p50"),
+        F.col("q")[1].cast("decimal(18,2)").alias("p90"),
+    )
+
+
+def approx_distinct_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct receipts per store."""
+    est = S.approx_distinct(_lines(spark, source_dir), "plant", "billnum")
+    return est.select("plant", F.col("estimate").alias("bills_estimate"))
+
+
+def approx_top_materials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty products on the most receipt lines."""
+    lines = N.clean_receipt_lines(RawSources.read(spark, source_dir).receipt_lines)
+    top = S.top_counts(lines, "material", 20)
+    return top.select("rank", "material", F.col("count").cast("bigint").alias("lines_estimate"))
+
+
+def sample_receipts_by_store(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A seeded one-percent sample of whole receipts, drawn per (receipt, store)."""
+    return S.sample_groups(_lines(spark, source_dir), ["billnum", "plant"], fraction, seed)
+
+
+def material_pair_counts(spark: SparkSession, source_dir: str, min_support: float = 0.001) -> DataFrame:
+    """Product pairs bought together on at least ``min_support`` of receipts."""
+    _, model = _model(spark, source_dir)
+    return B.material_pair_counts(model.bills_item, min_support)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float = 0.005) -> DataFrame:
+    """All product sets bought together on at least ``min_support`` of receipts."""
+    _, model = _model(spark, source_dir)
+    return B.frequent_itemsets(model.bills_item, min_support)

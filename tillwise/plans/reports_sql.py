@@ -308,3 +308,44 @@ STORE_MONTHLY_PERFORMANCE_SQL = _with(
         "m_spine": _MONTHLY_SPINE,
     },
 )
+
+BILL_AMOUNT_MEDIAN_SQL = _with(
+    """
+    select plant, cast(max(n) as bigint) as receipts,
+           cast(cast((cast(min(amount) * 100 as hugeint) + cast(max(amount) * 100 as hugeint)) * 5 as decimal(38,0)) * 0.001
+                as decimal(18,3)) as median_amount
+    from (select plant, amount, row_number() over (partition by plant order by amount) as pos,
+                 count(*) over (partition by plant) as n
+          from (select plant, billnum, sum(rpa_sat) as amount from bill_lines group by plant, billnum)
+          where amount is not null)
+    where pos = (n + 1) // 2 or pos = n // 2 + 1
+    group by plant""",
+    *LINES,
+)
+
+MATERIAL_PAIR_COUNTS_SQL = _with(
+    """
+    select a.material as material_a, b.material as material_b, cast(count(*) as bigint) as receipts,
+           count(*) / (select count(distinct billnum) from bills_item where material is not null) as support
+    from (select distinct billnum, material from bills_item where material is not null) a
+    join (select distinct billnum, material from bills_item where material is not null) b
+      on a.billnum = b.billnum and a.material < b.material
+    group by a.material, b.material
+    having count(*) >= 0.001 * (select count(distinct billnum) from bills_item where material is not null)""",
+    "clean_lines",
+    "bills_item",
+)
+
+QUARANTINE_INVALID_LINES_SQL = _with(
+    """
+    select * from (
+        select l.*,
+               case when l.plant is null or l.calday is null or l.material is null or l.rpa_sat is null or l.qty is null then 'null'
+                    when not exists (select 1 from stores s where s.plant = l.plant) then 'unknown store'
+                    when l.rpa_sat < 0 then 'negative revenue'
+                    when l.qty <= 0 then 'non-positive quantity'
+               end as reason
+        from clean_lines l)
+    where reason is not null""",
+    "clean_lines",
+)
