@@ -10,6 +10,7 @@ from tillwise.operators import baskets as B
 from tillwise.operators import sketches as S
 from tillwise.operators import mart as M
 from tillwise.operators import normalize as N
+from tillwise.operators import planning as P
 from tillwise.sources.raw import RawSources
 
 
@@ -195,3 +196,17 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float =
     """All product sets bought together on at least ``min_support`` of receipts."""
     _, model = _model(spark, source_dir)
     return B.frequent_itemsets(model.bills_item, min_support)
+
+
+def store_segmentation(spark: SparkSession, source_dir: str, segments: int = 4) -> DataFrame:
+    """Stores grouped into segments by sales mix, basket size, conversion and promotion use."""
+    _, model = _model(spark, source_dir)
+    mart = M.store_performance_from_model(model)
+    mix = P.top_product_share(M.bill_lines(model.bills_head, model.bills_item))
+    return P.store_segments(mart, mix, segments)
+
+
+def traffic_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 14) -> DataFrame:
+    """Forecast daily visitors per store for the two weeks after the data ends."""
+    raw = RawSources.read(spark, source_dir)
+    return P.traffic_forecast(N.rollup_daily_traffic(raw.traffic_intervals), raw.stores, horizon_days)
