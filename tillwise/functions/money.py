@@ -48,10 +48,19 @@ def half_away_quotient(numerator: Column, denominator: Column) -> Column:
 
 
 def from_unscaled(value: Column, scale: int, precision: int) -> Column:
-    """Turn an integer count of ``10**-scale`` units into decimal(precision, scale)."""
-    # A whole decimal of at most 38 - scale - 1 digits times 10**-scale stays exact.
-    step = F.lit(Decimal(1).scaleb(-scale))
-    return (value.cast(f"decimal({37 - scale},0)") * step).cast(f"decimal({precision},{scale})")
+    """Turn an integer count of ``10**-scale`` units into decimal(precision, scale), exactly.
+
+    Multiplying a 38-digit whole number by ``10**-scale`` would make Spark drop fractional
+    digits, so the shift is done in two steps whose intermediate types stay within 38 digits.
+    A value that does not fit the target type raises.
+    """
+    first = scale // 2
+    second = scale - first
+    # After the first step the number is still 10**second times the value: same digit count.
+    shifted = (value.cast(f"decimal({precision},0)") * F.lit(Decimal(1).scaleb(-first))).cast(
+        f"decimal({precision},{first})"
+    )
+    return (shifted * F.lit(Decimal(1).scaleb(-second))).cast(f"decimal({precision},{scale})")
 
 
 def rounded_ratio(
