@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import coupon_discount, rounded_ratio, round_money
 from tillwise.model import COUPON_AMOUNT, DISCOUNT_SUM, MART_COLUMNS, MART_SCHEMA, MONEY
-from tillwise.operators.normalize import link_coupons, receipt_model, rollup_daily_traffic
+from tillwise.operators.normalize import daily_traffic_intervals, link_coupons, receipt_model, rollup_daily_traffic
 from tillwise.sources.raw import RawSources
 
 
@@ -164,6 +164,9 @@ class ModelTables:
     bills_item: DataFrame
     traffic: DataFrame
     coupons: DataFrame
+    # Visitors per store straight from the intervals, when the raw intervals are at hand: the
+    # same sums as rolling up days first, with one aggregation less.
+    store_traffic: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, raw: RawSources) -> "ModelTables":
@@ -176,6 +179,7 @@ class ModelTables:
             bills_item=items,
             traffic=rollup_daily_traffic(raw.traffic_intervals),
             coupons=link_coupons(raw.coupons, raw.receipt_lines, raw.promos).drop("loaded_at"),
+            store_traffic=store_traffic(daily_traffic_intervals(raw.traffic_intervals)),
         )
 
     def table(self, name: str) -> DataFrame:
@@ -192,7 +196,7 @@ def store_totals(model: ModelTables) -> StoreTotals:
     return StoreTotals(
         sales=store_sales(bill_lines(model.bills_head, model.bills_item)),
         discounts=store_discounts(coupon_discounts(model.coupons, model.bills_item, model.promos)),
-        traffic=store_traffic(model.traffic),
+        traffic=model.store_traffic if model.store_traffic is not None else store_traffic(model.traffic),
         coupon_counts=store_coupon_counts(model.coupons),
     )
 

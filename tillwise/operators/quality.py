@@ -230,20 +230,45 @@ def reconcile_revenue(mart: DataFrame, bills_item: DataFrame) -> DataFrame:
 
 
 def quality_gate(mart: DataFrame, bills_item: DataFrame) -> DataFrame:
-    """The four mart checks as (ordinal, check_name, failures), all computed, in gate order."""
-    grain = check_mart_grain(mart).select((F.col("duplicate_keys") + F.col("null_keys")).alias("failures"))
-    negative = check_negative_measures(mart).agg(F.count(F.lit(1)).alias("failures"))
-    rates = check_rate_ranges(mart).agg(F.count(F.lit(1)).alias("failures"))
-    revenue = reconcile_revenue(mart, bills_item).select("failures")
-    frames = [
-        df.select(
-            F.lit(i + 1).cast("int").alias("ordinal"),
-            F.lit(name).alias("check_name"),
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-        for i, (name, df) in enumerate(zip(GATE_CHECKS, (grain, negative, rates, revenue)))
-    ]
-    return _union(frames)
+    """The four mart checks as (ordinal, check_name, failures), all computed, in gate order.
+
+    One aggregation over the mart yields the grain, measure and rate counts and the mart's
+    revenue, so the mart is computed once even when it is a lazy plan; the item revenue is a
+    second one-row aggregate placed beside it without a join.
+    """
+    negative = (
+        (F.col("gross_revenue") < 0) | (F.col("discount") < 0) | (F.col("sold_quantity") < 0) | (F.col("traffic") < 0)
+    )
+    bad_rate = ~F.col("promo_rate_pct").between(0, 100) | ~F.col("conversion_rate_pct").between(0, 100)
+    per_plant = mart.groupBy("plant").agg(
+        F.count(F.lit(1)).alias("n"),
+        _count_where(negative).alias("negative"),
+        _count_where(bad_rate).alias("bad_rates"),
+        F.sum(F.col("gross_revenue").cast("decimal(28,2)")).alias("revenue"),
+    )
+    mart_side = per_plant.agg(
+        (
+            _count_where(F.col("plant").isNotNull() & (F.col("n") > 1))
+            + F.coalesce(F.sum(F.when(F.col("plant").isNull(), F.col("n"))), F.lit(0))
+        ).cast("bigint").alias("grain"),
+        F.coalesce(F.sum("negative"), F.lit(0)).cast("bigint").alias("negative"),
+        F.coalesce(F.sum("bad_rates"), F.lit(0)).cast("bigint").alias("rates"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("mart_revenue"),
+    )
+    item_side = bills_item.agg(
+        F.coalesce(F.sum(F.col("rpa_sat").cast("decimal(28,2)")), F.lit(0)).cast("decimal(28,2)").alias("source_revenue")
+    )
+    both = _combine_one_row(mart_side, item_side)
+    revenue = F.when(F.col("mart_revenue") != F.col("source_revenue"), 1).otherwise(0).cast("bigint")
+    checks = F.array(
+        *[
+            F.struct(F.lit(i + 1).cast("int").alias("ordinal"), F.lit(name).alias("check_name"), value.alias("failures"))
+            for i, (name, value) in enumerate(
+                zip(GATE_CHECKS, (F.col("grain"), F.col("negative"), F.col("rates"), revenue))
+            )
+        ]
+    )
+    return both.select(F.explode(checks).alias("c")).select("c.*")
 
 
 def first_failure(gate_rows: list) -> tuple[str, int] | None:
