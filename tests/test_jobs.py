@@ -142,3 +142,19 @@ def test_csv_rejects_unknown_columns_and_bad_values(spark, tmp_path):
     _write_csv(str(tmp_path / "b.csv"), "promo_id,material,type_id,discount\nP,1,001,abc\n")
     with pytest.raises(Exception, match="cannot convert"):
         csv.load_csv(spark, str(tmp_path / "b.csv"), RAW_SCHEMAS["promos"]).collect()
+
+
+def test_jdbc_publish_replaces_contents(spark, tmp_path):
+    # Embedded in-memory Derby: a database inside this JVM, no server involved.
+    folder = golden_raw(spark, tmp_path)
+    mart = M.store_performance_from_raw(RawSources.read(spark, folder))
+    target = serving.JdbcTarget(
+        url=f"jdbc:derby:memory:tillwise{os.getpid()};create=true",
+        table="STORE_MART",
+        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+    )
+    once = [tuple(r) for r in serving.publish_jdbc(mart, target).collect()]
+    twice = [tuple(r) for r in serving.publish_jdbc(mart, target).collect()]
+    assert once == twice
+    assert [r[0] for r in once] == sorted(fx.EXPECTED_MART)
+    assert [tuple(r) for r in twice] == sorted(fx.EXPECTED_MART.values())

@@ -152,7 +152,7 @@ DOMAIN_RULES: tuple[DomainRule, ...] = (
 FIXED_AMOUNT_TYPE = "001"
 PERCENT_TYPE = "002"
 
-# The published store mart: column order and types are part of its contract.
+# The published store mart: column order and types are part of its published interface.
 MART_SCHEMA = T.StructType(
     [
         T.StructField("plant", T.StringType(), True),
