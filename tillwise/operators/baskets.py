@@ -9,6 +9,8 @@ receipt.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,11 @@ def frequent_itemsets(bills_item: DataFrame, min_support: float, max_size: int |
     baskets = receipt_baskets(bills_item)
     total = baskets.agg(F.count(F.lit(1)).alias("r")).scalar()
     partitions = bills_item.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=int(partitions)).fit(baskets)
-    found = model.freqItemsets
+    # FP-growth rounds its count threshold in floating point; mine slightly below it and apply
+    # the exact threshold receipts >= min_support * R in decimal arithmetic afterwards.
+    loose = min_support * (1 - 1e-9)
+    model = FPGrowth(itemsCol="items", minSupport=loose, minConfidence=1.0, numPartitions=int(partitions)).fit(baskets)
+    found = model.freqItemsets.filter(F.col("freq") >= F.lit(Decimal(repr(min_support))) * total)
     if max_size is not None:
         found = found.filter(F.size("items") <= max_size)
     return found.select(
