@@ -55,9 +55,19 @@ def coupon_discounts(coupons: DataFrame, bills_item: DataFrame, promos: DataFram
     discount (byte order, nulls last) is kept. The choice is an aggregate over a sort-key struct,
     so it is combined map-side and needs no window over a possibly huge coupon id.
     """
+    wanted = coupons.select("coupon_id", "plant", "billnum", "material", "promo_id").filter(
+        F.col("material").isNotNull()
+    )
+    items = bills_item.select(
+        F.col("billnum").alias("i_billnum"), F.col("material").alias("i_material"), "rpa_sat", "qty"
+    )
+    # Null-safe equality on material (coupon materials are never null here) keeps Spark from
+    # adding a material filter to the items plan, which then stays identical to the one the
+    # store sales read, so both can share one shuffle of the receipt lines.
+    on_item = (F.col("billnum") == F.col("i_billnum")) & F.col("material").eqNullSafe(F.col("i_material"))
     matches = (
-        coupons.select("coupon_id", "plant", "billnum", "material", "promo_id")
-        .join(bills_item.select("billnum", "material", "rpa_sat", "qty"), ["billnum", "material"])
+        wanted.join(items, on_item)
+        .drop("i_billnum", "i_material")
         .join(promos.select("promo_id", "material", "type_id", "discount"), ["promo_id", "material"])
     )
     key = F.struct(*_nulls_last("billnum", "material", "promo_id", "plant", "type_id", "discount"))
