@@ -63,11 +63,29 @@ def touched_stores(lines_batch: DataFrame, traffic_batch: DataFrame, coupons_bat
     ).filter(F.col("plant").isNotNull()).distinct()
 
 
-def mart_for_stores(raw: RawSources, stores: DataFrame) -> DataFrame:
-    """Mart rows of the given stores from raw facts; totals are filtered to those stores before
-    joining, and the filter reaches the per-store aggregations."""
-    model = M.ModelTables.from_raw(raw)
-    keep = stores.select("plant")
+def mart_for_stores(raw: RawSources, stores: DataFrame, restrict: bool = True) -> DataFrame:
+    """Mart rows of the given stores from raw facts, reading only the facts they depend on.
+
+    A store's sales come from receipts with a line in that store, and its coupons may point at
+    receipts of other stores; all lines of those receipts, the store's coupons and its door
+    counts are all its mart row needs. Restricting the inputs first keeps a batch's work
+    proportional to the stores it touched rather than to the whole history. When every store is
+    being computed (``restrict=False``) the restriction is skipped.
+    """
+    keep = stores.select("plant").distinct()
+    if not restrict:
+        totals = M.store_totals(M.ModelTables.from_raw(raw))
+        return M.store_performance(raw.stores, totals)
+    coupons = raw.coupons.join(keep, "plant", "left_semi")
+    receipts = (
+        raw.receipt_lines.join(keep, "plant", "left_semi").select("billnum")
+        .unionByName(coupons.select("billnum"))
+        .distinct()
+    )
+    lines = raw.receipt_lines.join(receipts, "billnum", "left_semi")
+    traffic = raw.traffic_intervals.join(keep, "plant", "left_semi")
+    subset = RawSources(raw.stores, raw.promo_types, raw.promos, lines, traffic, coupons)
+    model = M.ModelTables.from_raw(subset)
     totals = M.store_totals(model)
     restricted = M.StoreTotals(
         *[t.join(keep, "plant", "left_semi") for t in (totals.sales, totals.discounts, totals.traffic, totals.coupon_counts)]
@@ -94,15 +112,19 @@ def maintain_mart(
         for name in FACTS:
             logs[name].write(parts[name], batch_id)
         landed = {name: logs[name].read(before=batch_id + 1).drop("_batch") for name in FACTS}
-        previous = mart_rows.current(before=batch_id)
-        touched = touched_stores(
-            parts["receipt_lines"], parts["traffic_intervals"], parts["coupons"],
-            landed["receipt_lines"], landed["coupons"],
-        )
-        unseen = stores.select("plant").join(previous.select("plant"), "plant", "left_anti")
-        refresh = touched.unionByName(unseen).distinct()
         raw = RawSources(stores, promo_types, promos, landed["receipt_lines"], landed["traffic_intervals"], landed["coupons"])
-        mart_rows.write(mart_for_stores(raw, refresh), batch_id)
+        if not mart_rows.committed(before=batch_id):
+            # The first batch computes every store.
+            mart_rows.write(mart_for_stores(raw, stores, restrict=False), batch_id)
+        else:
+            previous = mart_rows.current(before=batch_id)
+            touched = touched_stores(
+                parts["receipt_lines"], parts["traffic_intervals"], parts["coupons"],
+                landed["receipt_lines"], landed["coupons"],
+            )
+            unseen = stores.select("plant").join(previous.select("plant"), "plant", "left_anti")
+            refresh = touched.unionByName(unseen).distinct()
+            mart_rows.write(mart_for_stores(raw, refresh), batch_id)
         snapshot = mart_rows.current(before=batch_id + 1).orderBy("plant").coalesce(1)
         location = job.warehouse.write_once(snapshot, job.folder("snapshots", f"batch-{batch_id:012d}"))
         job.warehouse.expose(table, location)
