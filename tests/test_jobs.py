@@ -9,7 +9,6 @@ from decimal import Decimal as D
 
 import fixtures as fx
 import pytest
-from pyspark.sql import functions as F
 
 from tillwise.model import MART_COLUMNS, RAW_SCHEMAS
 from tillwise.operators import mart as M

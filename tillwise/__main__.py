@@ -21,7 +21,7 @@ from tillwise.plans import refresh
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail store-mart refresh on Spark")
-    parser.add_argument("stage", choices=["load", "mart", "publish", "all"], nargs="?", default="all")
+    parser.add_argument("stage", choices=[*refresh.STAGES, "all"], nargs="?", default="all")
     parser.add_argument("--source", required=True, help="folder holding the raw <table>.parquet landings")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tillwise-{args.stage}").getOrCreate()

@@ -41,14 +41,14 @@ def work_root(spark: SparkSession) -> str:
     return folder
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -112,7 +112,7 @@ class Warehouse:
 
     def completed_attempt(self, stage_dir: str) -> str | None:
         """The first committed attempt folder under ``stage_dir``, if any."""
-        hpath, fs = _hadoop_path(self.spark, stage_dir)
+        hpath, fs = hadoop_path(self.spark, stage_dir)
         if not fs.exists(hpath):
             return None
         attempts = sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())

@@ -22,7 +22,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwise.model import MART_COLUMNS, MART_SCHEMA, RAW_SCHEMAS
 from tillwise.operators import mart as M
@@ -132,7 +131,3 @@ def maintain_mart(
 
     run_available(tagged_union(streams), "append", handle, job.checkpoint("mart"))
     return job.warehouse.read(table).select(*MART_COLUMNS).orderBy("plant")
-
-
-def empty_mart(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], T.StructType(MART_SCHEMA.fields))
