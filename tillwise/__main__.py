@@ -14,9 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from tillwise.plans import refresh
+from tillwise.session import session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -24,7 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("stage", choices=[*refresh.STAGES, "all"], nargs="?", default="all")
     parser.add_argument("--source", required=True, help="folder holding the raw <table>.parquet landings")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tillwise-{args.stage}").getOrCreate()
+    spark = session(f"tillwise-{args.stage}")
     try:
         if args.stage == "load":
             result = refresh.reload_sources(spark, args.source)
