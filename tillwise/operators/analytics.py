@@ -13,6 +13,7 @@ from tillwise.functions.money import rounded_ratio, round_money, unscaled
 from tillwise.model import MONEY_SUM
 from tillwise.operators import mart as M
 from tillwise.operators.normalize import daily_traffic_intervals, link_coupons
+from tillwise.operators.sketches import descending_rank
 
 
 def _money_sum(col: str = "rpa_sat") -> F.Column:
@@ -363,14 +364,9 @@ def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
 def store_revenue_rank(mart: DataFrame) -> DataFrame:
     """Competition ranks of stores by net revenue and by revenue per visitor.
 
-    The mart holds one row per store, so one ordered window over it is small by construction.
+    Ranked with range buckets rather than one ordered window, since the store list grows with
+    the facts.
     """
-    by_net = Window.orderBy(F.col("net_revenue").desc())
-    by_visitor = Window.orderBy(F.col("revenue_per_visitor").desc())
-    return mart.select(
-        "plant",
-        "net_revenue",
-        F.rank().over(by_net).cast("int").alias("net_rank"),
-        "revenue_per_visitor",
-        F.rank().over(by_visitor).cast("int").alias("visitor_rank"),
-    )
+    ranked = descending_rank(mart.select("plant", "net_revenue", "revenue_per_visitor"), "net_revenue", "net_rank")
+    ranked = descending_rank(ranked, "revenue_per_visitor", "visitor_rank")
+    return ranked.select("plant", "net_revenue", "net_rank", "revenue_per_visitor", "visitor_rank")

@@ -12,6 +12,7 @@ from tillwise.operators import mart as M
 from tillwise.operators import normalize as N
 from tillwise.operators import planning as P
 from tillwise.sources.raw import RawSources
+from tillwise.sources.warehouse import materialize
 
 
 def _model(spark: SparkSession, source_dir: str) -> tuple[RawSources, M.ModelTables]:
@@ -70,7 +71,7 @@ def top_materials_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores ranked by net revenue and by revenue per visitor."""
-    mart = M.store_performance_from_raw(RawSources.read(spark, source_dir))
+    mart = materialize(M.store_performance_from_raw(RawSources.read(spark, source_dir)))
     return A.store_revenue_rank(mart)
 
 

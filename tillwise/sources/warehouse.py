@@ -137,3 +137,13 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and cut its lineage.
+
+    For results read several times in one job (for example to fit range boundaries and then to
+    rank); a lost executor then re-reads the checkpoint instead of recomputing the plan.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
