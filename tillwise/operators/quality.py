@@ -132,12 +132,15 @@ def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per model table: rows, rows with any null, repeated keys, orphan rows, rule breaches.
 
-    A row that fails several references or rules counts once per table in each column.
+    A row that fails several references or rules counts once per table in each column. Each
+    table is aggregated once by its business key (partial counts per key, combined map-side),
+    and a second, global aggregation turns those into the five counts.
     """
     frames = []
     for t in MODEL_TABLES:
         df = tables[t]
         cols = tuple(MODEL_SCHEMAS[t].fieldNames())
+        key = PRIMARY_KEYS[t]
         refs = [r for r in REFERENCES if r.child == t]
         rules = [r for r in DOMAIN_RULES if r.table == t]
         flagged = df
@@ -151,15 +154,21 @@ def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             complete = ~rows_with_nulls(flagged, ref.child_columns)
             orphan = orphan | (complete & F.col(f"_found{i}").isNull())
         domain = reduce(lambda a, b: a | b, [breaks_rule(r) for r in rules], F.lit(False))
-        counts = flagged.agg(
-            F.count(F.lit(1)).cast("bigint").alias("row_count"),
-            _count_where(rows_with_nulls(flagged, cols)).alias("null_rows"),
-            _count_where(orphan).alias("orphan_rows"),
-            _count_where(domain).alias("domain_rows"),
+        per_key = flagged.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("n"),
+            _count_where(rows_with_nulls(flagged, cols)).alias("nulls"),
+            _count_where(orphan).alias("orphans"),
+            _count_where(domain).alias("breaches"),
         )
-        keys = check_primary_key(df, t, PRIMARY_KEYS[t]).select("duplicate_keys")
+        complete_key = ~rows_with_nulls(per_key, key)
         frames.append(
-            _combine_one_row(counts, keys).select(
+            per_key.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("null_rows"),
+                _count_where(complete_key & (F.col("n") > 1)).alias("duplicate_keys"),
+                F.coalesce(F.sum("orphans"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.coalesce(F.sum("breaches"), F.lit(0)).cast("bigint").alias("domain_rows"),
+            ).select(
                 F.lit(t).alias("table_name"),
                 "row_count",
                 "null_rows",
