@@ -109,3 +109,14 @@ def test_input_order_does_not_change_the_mart(spark):
         name: model.table(name).repartition(3).orderBy(F.rand(5)) for name in ("stores", "promo_types", "promos", "bills_head", "bills_item", "traffic", "coupons")
     })
     assert sorted(map(tuple, M.store_performance_from_model(shuffled).collect())) == sorted(fx.EXPECTED_MART.values())
+
+
+def test_conform_dimension_maps_and_casts(spark):
+    from tillwise.model import RAW_SCHEMAS
+    from tillwise.operators.normalize import conform_dimension
+
+    # Made-up export with its own column names and text-typed amounts.
+    raw = spark.createDataFrame([("P1", "A", "001", "5.50"), ("P2", "B", "002", None)], "id string, sku string, kind string, amount string")
+    promos = conform_dimension(raw, {"promo_id": "id", "material": "sku", "type_id": "kind", "discount": "amount"}, RAW_SCHEMAS["promos"])
+    assert promos.schema == RAW_SCHEMAS["promos"]
+    assert [tuple(r) for r in promos.orderBy("promo_id").collect()] == [("P1", "A", "001", D("5.50")), ("P2", "B", "002", None)]

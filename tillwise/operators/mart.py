@@ -20,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import coupon_discount, rounded_ratio, round_money
-from tillwise.model import COUPON_AMOUNT, DISCOUNT_SUM, MART_COLUMNS, MART_SCHEMA, MONEY
+from tillwise.functions import measures
+from tillwise.functions.money import coupon_discount
+from tillwise.model import COUPON_AMOUNT, DISCOUNT_SUM, MART_COLUMNS, MART_SCHEMA
 from tillwise.operators.normalize import daily_traffic_intervals, link_coupons, receipt_model, rollup_daily_traffic
 from tillwise.sources.raw import RawSources
 
@@ -135,26 +136,23 @@ def mart_measures(spine: DataFrame, keys: tuple[str, ...] = ("plant", "store_nam
     half away from zero to cents once, at the end. ``net_revenue`` subtracts the unrounded
     discount. ``keys`` are the grouping columns carried through.
     """
-    gross = F.coalesce(F.col("gross_revenue"), F.lit(0)).cast(MONEY)
-    discount = F.coalesce(F.col("discount"), F.lit(0)).cast("decimal(28,12)")
-    units = F.coalesce(F.col("sold_quantity"), F.lit(0)).cast("bigint")
-    bills = F.coalesce(F.col("bills_count"), F.lit(0)).cast("bigint")
-    visitors = F.coalesce(F.col("traffic"), F.lit(0)).cast("bigint")
-    coupons = F.coalesce(F.col("promo_sold"), F.lit(0)).cast("bigint")
+    gross, disc = F.col("gross_revenue"), F.col("discount")
+    units, bills = F.col("sold_quantity"), F.col("bills_count")
+    visitors, coupons = F.col("traffic"), F.col("promo_sold")
     return spine.select(
         *[F.col(k) for k in keys],
-        gross.alias("gross_revenue"),
-        round_money(discount).alias("discount"),
-        round_money(gross - discount).alias("net_revenue"),
-        units.alias("sold_quantity"),
-        bills.alias("bills_count"),
-        visitors.alias("traffic"),
-        coupons.alias("promo_sold"),
-        rounded_ratio(coupons, units, multiplier=100, precision=8).alias("promo_rate_pct"),
-        rounded_ratio(units, bills).alias("avg_items_per_bill"),
-        rounded_ratio(bills, visitors, multiplier=100, precision=8).alias("conversion_rate_pct"),
-        rounded_ratio(gross, bills, numerator_scale=2).alias("avg_bill_amount"),
-        rounded_ratio(gross, visitors, numerator_scale=2).alias("revenue_per_visitor"),
+        measures.gross_revenue(gross).alias("gross_revenue"),
+        measures.discount(disc).alias("discount"),
+        measures.net_revenue(gross, disc).alias("net_revenue"),
+        measures.zero_filled(units, "bigint").alias("sold_quantity"),
+        measures.zero_filled(bills, "bigint").alias("bills_count"),
+        measures.zero_filled(visitors, "bigint").alias("traffic"),
+        measures.zero_filled(coupons, "bigint").alias("promo_sold"),
+        measures.promo_rate_pct(coupons, units).alias("promo_rate_pct"),
+        measures.avg_items_per_bill(units, bills).alias("avg_items_per_bill"),
+        measures.conversion_rate_pct(bills, visitors).alias("conversion_rate_pct"),
+        measures.avg_bill_amount(gross, bills).alias("avg_bill_amount"),
+        measures.revenue_per_visitor(gross, visitors).alias("revenue_per_visitor"),
     )
 
 

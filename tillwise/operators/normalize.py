@@ -21,10 +21,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.model import LINE_CONTENT, MONEY, TRAFFIC_CONTENT
 
 
+def conform_dimension(raw: DataFrame, mapping: dict[str, str], schema: T.StructType) -> DataFrame:
+    """Project a source export onto a model table: ``mapping`` names the source column of every
+    model column, and each value is cast to its declared type (a value that does not convert
+    fails the job under ANSI casts)."""
+    missing = [f.name for f in schema.fields if f.name not in mapping]
+    if missing:
+        raise ValueError(f"no source column for {missing}")
+    return raw.select(*[F.col(mapping[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def clean_receipt_lines(receipt_lines: DataFrame) -> DataFrame:
     """Receipt lines with transmission copies removed.
 
