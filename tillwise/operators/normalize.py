@@ -67,16 +67,16 @@ def consolidate_bill_items(clean_lines: DataFrame) -> DataFrame:
 
 
 def receipt_model(receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(bills_head, bills_item)`` from raw receipt lines, sharing one shuffle by receipt.
+    """``(bills_head, bills_item)`` from raw receipt lines.
 
-    Both tables and their join are keyed by ``billnum``. Hash-partitioning the lines by
-    ``billnum`` once lets copy removal, consolidation, header derivation and the later
-    header-item join all run without another exchange.
+    Copies are removed first, by an aggregation that Spark combines map-side, so a line re-sent
+    any number of times shrinks to one row before it is shuffled; items and headers are then
+    partial-aggregated by their own keys. No step gathers a receipt, or a group of copies, in
+    one task before it has been reduced; a receipt with very many items is split by adaptive
+    skew handling when items meet their headers.
     """
-    by_receipt = receipt_lines.repartition("billnum")
-    heads = derive_bill_headers(by_receipt)
-    items = consolidate_bill_items(clean_receipt_lines(by_receipt))
-    return heads, items
+    clean = clean_receipt_lines(receipt_lines)
+    return derive_bill_headers(clean), consolidate_bill_items(clean)
 
 
 def daily_traffic_intervals(traffic_intervals: DataFrame) -> DataFrame:
