@@ -102,10 +102,11 @@ def link_coupons(coupons: DataFrame, receipt_lines: DataFrame, promos: DataFrame
 
     Two semi joins: on (billnum, material) against the receipt lines and on (promo_id, material)
     against the promotions. Kept rows are returned unchanged and as often as they occur; nulls
-    never match.
+    never match. The key sets are made distinct first, which Spark does map-side, so repeated
+    keys shrink before they are shuffled.
     """
-    line_keys = receipt_lines.select("billnum", "material")
-    promo_keys = promos.select("promo_id", "material")
+    line_keys = receipt_lines.select("billnum", "material").distinct()
+    promo_keys = promos.select("promo_id", "material").distinct()
     return coupons.join(line_keys, ["billnum", "material"], "left_semi").join(
         promo_keys, ["promo_id", "material"], "left_semi"
     ).select(*coupons.columns)

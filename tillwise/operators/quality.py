@@ -85,8 +85,9 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_cols, parent_cols) -> DataFrame:
-    """Child rows whose complete reference matches no parent key (an anti join)."""
-    renamed = parent.select(*[F.col(p).alias(c) for c, p in zip(child_cols, parent_cols)])
+    """Child rows whose complete reference matches no parent key (an anti join against the
+    distinct parent keys, reduced map-side before the shuffle)."""
+    renamed = parent.select(*[F.col(p).alias(c) for c, p in zip(child_cols, parent_cols)]).distinct()
     return child.dropna(subset=list(child_cols)).join(renamed, list(child_cols), "left_anti")
 
 
