@@ -58,28 +58,45 @@ def store_segments(mart: DataFrame, mix: DataFrame, segments: int = 4, seed: int
     return model.transform(features).select("plant", F.col("segment").cast("int"), *SEGMENT_FEATURES)
 
 
-def traffic_forecast(traffic: DataFrame, stores: DataFrame, horizon_days: int = 14, history_days: int = 28) -> DataFrame:
+def traffic_forecast(
+    traffic: DataFrame,
+    stores: DataFrame,
+    horizon_days: int = 14,
+    level_days: int = 28,
+    weekday_shrink: float = 0.5,
+) -> DataFrame:
     """Daily visitors per known store for ``horizon_days`` after the last counted day.
 
-    Seasonal mean: the store's average for the same weekday over the last ``history_days``
-    days, or its overall average there when that weekday has no count. Counts under store codes
-    missing from the store list are left out; the last counted day is taken over all stores.
+    Level times weekday index: the level is the store's mean daily count over the last
+    ``level_days`` days; the index is the store's mean for that weekday over its whole history
+    divided by its overall mean, pulled ``weekday_shrink`` of the way toward 1 so that a few
+    unusual weeks do not swing it. Counts under store codes missing from the store list are left
+    out; the last counted day is taken over all stores.
     """
-    daily = traffic.filter(F.col("quantity").isNotNull() & F.col("traffic_date").isNotNull()).join(
-        stores.select("plant"), "plant", "left_semi"
+    daily = (
+        traffic.filter(F.col("quantity").isNotNull() & F.col("traffic_date").isNotNull())
+        .join(stores.select("plant"), "plant", "left_semi")
+        .withColumn("weekday", F.dayofweek("traffic_date"))
     )
     end = daily.agg(F.max("traffic_date").alias("end")).scalar()
-    recent = daily.filter(F.col("traffic_date") > F.date_sub(end, history_days))
-    by_weekday = recent.groupBy("plant", F.dayofweek("traffic_date").alias("weekday")).agg(
-        F.avg("quantity").alias("weekday_mean")
+    level = (
+        daily.filter(F.col("traffic_date") > F.date_sub(end, level_days))
+        .groupBy("plant")
+        .agg(F.avg("quantity").alias("level"))
     )
-    overall = recent.groupBy("plant").agg(F.avg("quantity").alias("store_mean"))
-    days = overall.select(
-        "plant", "store_mean", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("forecast_date")
+    overall = daily.groupBy("plant").agg(F.avg("quantity").alias("store_mean"))
+    by_weekday = daily.groupBy("plant", "weekday").agg(F.avg("quantity").alias("weekday_mean"))
+    days = level.join(overall, "plant").select(
+        "plant",
+        "level",
+        "store_mean",
+        F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("forecast_date"),
     )
     joined = days.withColumn("weekday", F.dayofweek("forecast_date")).join(by_weekday, ["plant", "weekday"], "left")
+    raw_index = F.coalesce(F.col("weekday_mean") / F.nullif(F.col("store_mean"), F.lit(0.0)), F.lit(1.0))
+    index = F.lit(weekday_shrink) + F.lit(1.0 - weekday_shrink) * raw_index
     return joined.select(
         "plant",
         "forecast_date",
-        F.coalesce("weekday_mean", "store_mean").cast("double").alias("visitors_forecast"),
+        (F.col("level") * index).cast("double").alias("visitors_forecast"),
     )
