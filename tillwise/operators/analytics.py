@@ -370,3 +370,43 @@ def store_revenue_rank(mart: DataFrame) -> DataFrame:
     ranked = descending_rank(mart.select("plant", "net_revenue", "revenue_per_visitor"), "net_revenue", "net_rank")
     ranked = descending_rank(ranked, "revenue_per_visitor", "visitor_rank")
     return ranked.select("plant", "net_revenue", "net_rank", "revenue_per_visitor", "visitor_rank")
+
+
+def promo_basket_uplift(lines: DataFrame, linked_coupons: DataFrame) -> DataFrame:
+    """Per store: average receipt amount of receipts that redeemed a coupon against those that
+    did not, and the uplift in percent.
+
+    A receipt is a (billnum, plant) pair of ``bill_lines`` with a non-null amount; it counts as a
+    coupon receipt when any linked coupon names its receipt number. Averages are rounded half away
+    from zero to cents and are null for an empty group; the uplift is exact to two decimals and
+    null when either group is empty or the average without coupons is 0.
+    """
+    amounts = receipt_amounts(lines.filter(F.col("plant").isNotNull()))
+    with_coupon = linked_coupons.select("billnum").distinct().withColumn("_coupon", F.lit(True))
+    flagged = amounts.join(with_coupon, "billnum", "left").withColumn("_coupon", F.col("_coupon").isNotNull())
+    per_store = flagged.groupBy("plant").agg(
+        F.count(F.when(F.col("_coupon"), 1)).alias("n_with"),
+        F.count(F.when(~F.col("_coupon"), 1)).alias("n_without"),
+        F.sum(F.when(F.col("_coupon"), F.col("amount"))).alias("s_with"),
+        F.sum(F.when(~F.col("_coupon"), F.col("amount"))).alias("s_without"),
+    )
+
+    def average(total: str, n: str) -> F.Column:
+        return F.when(F.col(n) > 0, rounded_ratio(F.col(total), F.col(n), numerator_scale=2))
+
+    # 100 * (with/n_with - without/n_without) / (without/n_without), over whole cents.
+    with_cents, without_cents = unscaled(F.col("s_with"), 2), unscaled(F.col("s_without"), 2)
+    diff = with_cents * F.col("n_without") - without_cents * F.col("n_with")
+    base = without_cents * F.col("n_with")
+    uplift = F.when(
+        (F.col("n_with") > 0) & (F.col("n_without") > 0) & (F.col("s_without") != 0),
+        rounded_ratio(diff, base, multiplier=100),
+    )
+    return per_store.select(
+        "plant",
+        F.col("n_with").cast("bigint").alias("receipts_with_coupons"),
+        F.col("n_without").cast("bigint").alias("receipts_without"),
+        average("s_with", "n_with").alias("avg_amount_with"),
+        average("s_without", "n_without").alias("avg_amount_without"),
+        uplift.alias("uplift_pct"),
+    )

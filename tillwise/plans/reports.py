@@ -211,3 +211,9 @@ def traffic_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 1
     """Forecast daily visitors per store for the two weeks after the data ends."""
     raw = RawSources.read(spark, source_dir)
     return P.traffic_forecast(N.rollup_daily_traffic(raw.traffic_intervals), raw.stores, horizon_days)
+
+
+def promo_basket_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average receipt with and without a redeemed coupon, per store."""
+    _, model = _model(spark, source_dir)
+    return A.promo_basket_uplift(M.bill_lines(model.bills_head, model.bills_item), model.coupons)

@@ -349,3 +349,25 @@ QUARANTINE_INVALID_LINES_SQL = _with(
     where reason is not null""",
     "clean_lines",
 )
+
+PROMO_BASKET_UPLIFT_SQL = _with(
+    f"""
+    select plant, cast(n_with as bigint) as receipts_with_coupons, cast(n_without as bigint) as receipts_without,
+           case when n_with > 0 then {cents_to_money(half_away("c_with", "n_with"))} end as avg_amount_with,
+           case when n_without > 0 then {cents_to_money(half_away("c_without", "n_without"))} end as avg_amount_without,
+           case when n_with > 0 and n_without > 0 and c_without <> 0
+                then {cents_to_money(half_away("(c_with * n_without - c_without * n_with) * 10000", "(c_without * n_with)"))}
+           end as uplift_pct
+    from (
+        select a.plant,
+               cast(count(*) filter (where c.billnum is not null) as hugeint) as n_with,
+               cast(count(*) filter (where c.billnum is null) as hugeint) as n_without,
+               cast(coalesce(sum(a.amount) filter (where c.billnum is not null), 0) * 100 as hugeint) as c_with,
+               cast(coalesce(sum(a.amount) filter (where c.billnum is null), 0) * 100 as hugeint) as c_without
+        from (select plant, billnum, sum(rpa_sat) as amount from bill_lines where plant is not null
+              group by plant, billnum having sum(rpa_sat) is not null) a
+        left join (select distinct billnum from linked) c on c.billnum = a.billnum
+        group by a.plant)""",
+    *LINES,
+    "linked",
+)
