@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import measures
 from tillwise.functions.money import coupon_discount
-from tillwise.model import COUPON_AMOUNT, DISCOUNT_SUM, MART_COLUMNS, MART_SCHEMA
+from tillwise.model import COUPON_AMOUNT, DISCOUNT_SUM, MART_COLUMNS, MART_SCHEMA, MONEY
 from tillwise.operators.normalize import daily_traffic_intervals, link_coupons, receipt_model, rollup_daily_traffic
 from tillwise.sources.raw import RawSources
 
@@ -37,7 +37,7 @@ def bill_lines(bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
 def store_sales(lines: DataFrame) -> DataFrame:
     """Gross revenue, units and distinct receipts per store code found in ``bill_lines``."""
     return lines.groupBy("plant").agg(
-        F.sum("rpa_sat").cast("decimal(28,2)").alias("gross_revenue"),
+        F.sum("rpa_sat").cast(MONEY).alias("gross_revenue"),
         F.sum("qty").alias("sold_quantity"),
         F.countDistinct("billnum").alias("bills_count"),
     )

@@ -161,7 +161,7 @@ BILL_LINES_SQL = query("select * from bill_lines", "clean_lines", "bills_head",
 
 STORE_SALES_SQL = query(
     """
-    select plant, cast(gross_revenue as decimal(28,2)) as gross_revenue, sold_quantity,
+    select plant, cast(gross_revenue as decimal(18,2)) as gross_revenue, sold_quantity,
            cast(bills_count as bigint) as bills_count
     from sales_totals""",
     "clean_lines",
