@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,24 +23,41 @@ cents = st.integers(min_value=-10**12, max_value=10**12).map(lambda c: Decimal(c
 counts = st.integers(min_value=-10**6, max_value=10**6)
 
 
+DISCOUNT_LIMIT = Decimal(10) ** 16  # decimal(28,12) holds 16 integer digits
+
+
+def _exact_percent(rpa: Decimal, disc: Decimal, qty: int) -> Decimal:
+    with localcontext() as ctx:
+        ctx.prec = 80
+        return exact_round(rpa * disc / (Decimal(qty) * 100), 12)
+
+
+_SCHEMA = T.StructType([
+    T.StructField("rpa_sat", T.DecimalType(18, 2)),
+    T.StructField("discount", T.DecimalType(18, 2)),
+    T.StructField("qty", T.LongType()),
+])
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(cents, cents, counts), min_size=1, max_size=40))
 def test_percent_discount_is_exact_to_12_places(spark, rows):
-    schema = T.StructType([
-        T.StructField("rpa_sat", T.DecimalType(18, 2)),
-        T.StructField("discount", T.DecimalType(18, 2)),
-        T.StructField("qty", T.LongType()),
-    ])
-    df = spark.createDataFrame(rows, schema)
+    fits = [r for r in rows if r[2] == 0 or abs(_exact_percent(*r)) < DISCOUNT_LIMIT]
+    if not fits:
+        return
+    df = spark.createDataFrame(fits, _SCHEMA)
     got = df.select(coupon_discount(F.lit("002"), F.col("discount"), F.col("rpa_sat"), F.col("qty")).alias("d")).collect()
-    for (rpa, disc, qty), row in zip(rows, got):
+    for (rpa, disc, qty), row in zip(fits, got):
         if qty == 0:
             assert row["d"] is None
         else:
-            with localcontext() as ctx:
-                ctx.prec = 80
-                exact = rpa * disc / (Decimal(qty) * 100)
-            assert row["d"] == exact_round(exact, 12)
+            assert row["d"] == _exact_percent(rpa, disc, qty)
+
+
+def test_percent_discount_beyond_its_type_fails(spark):
+    df = spark.createDataFrame([(Decimal("351679905.69"), Decimal("2843494848.08"), 1)], _SCHEMA)
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        df.select(coupon_discount(F.lit("002"), F.col("discount"), F.col("rpa_sat"), F.col("qty"))).collect()
 
 
 @settings(max_examples=30, deadline=None)
