@@ -157,3 +157,13 @@ def test_jdbc_publish_replaces_contents(spark, tmp_path):
     assert once == twice
     assert [r[0] for r in once] == sorted(fx.EXPECTED_MART)
     assert [tuple(r) for r in twice] == sorted(fx.EXPECTED_MART.values())
+
+
+def test_command_line_exit_codes(spark, tmp_path):
+    from tillwise.__main__ import main
+
+    clean = golden_raw(spark, tmp_path / "clean")
+    assert main(["all", "--source", clean]) == 0
+    unknown = [("B6", 1, "T7", fx.D1, "A", D("5.00"), 1, T0)]
+    dirty = golden_raw(spark, tmp_path / "dirty", extra_lines=unknown)
+    assert main(["mart", "--source", dirty]) == 1
