@@ -35,5 +35,8 @@ def configured(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def session(app_name: str) -> SparkSession:
-    """The active session, or a new one with the recommended settings."""
+    """The active session unchanged, or a new one with the recommended settings."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     return configured(SparkSession.builder.appName(app_name)).getOrCreate()
