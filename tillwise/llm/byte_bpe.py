@@ -11,6 +11,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_CHUNKS = 600_000
-"""Chunks remembered in a task before it starts afresh; bounds memory, not results."""
+CACHED_CHUNKS = 800_000
+"""Chunks remembered by a worker before it starts afresh; bounds memory, not results."""
 
 CHUNKS_A_LINE = 64
 
@@ -100,7 +101,7 @@ class ByteCodec:
         split = [_CHUNK_BREAK.split(text) if _ODD_SPACE.search(text) else text.split(" ") for text in (t or "" for t in texts)]
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-        self._learn({part for parts in split for part in parts[1:]} - self.known.keys())
+        self._learn(set().union(*(parts[1:] for parts in split)) - self.known.keys())
         heads = self._packed([parts[0] for parts in split])
         known = self.known.__getitem__
         return [np.frombuffer(head + b"".join(map(known, parts[1:])), "<u4") for head, parts in zip(heads, split, strict=True)]
@@ -136,11 +137,17 @@ class ByteCodec:
         return character[np.cumsum(sizes) - sizes] if len(ids) else np.zeros(0, np.int64)
 
 
+@lru_cache(maxsize=1)
+def codec_of(tokenizer_json: str) -> ByteCodec:
+    """The codec of a Python worker, kept for its later tasks with the chunks it knows."""
+    return ByteCodec(tokenizer_json)
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text with the character each token starts at: id, ``ids``, ``starts``."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteCodec(tokenizer_json)
+        codec = codec_of(tokenizer_json)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -161,7 +168,7 @@ def decode_ids(tokens: DataFrame, tokenizer_json: str, id_col: str = "doc_id", i
     """The text of every list of ids; bytes that form no whole character become U+FFFD."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteCodec(tokenizer_json)
+        codec = codec_of(tokenizer_json)
         for batch in batches:
             texts = [codec.decode(np.array(ids or [], np.int64)).decode(errors="replace") for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.byte_bpe import TEXTS_AT_ONCE, ByteCodec
+from tillwise.llm.byte_bpe import TEXTS_AT_ONCE, codec_of
 from tillwise.sources.warehouse import Warehouse, new_run_id
 
 SEQUENCE_TOKENS = 2048
@@ -40,7 +40,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, most: int = SEQUENCE_TOK
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteCodec(tokenizer_json)
+        codec = codec_of(tokenizer_json)
         for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             rows = []
             for doc, ids in zip(batch.column(0).to_pylist(), codec.encode(batch.column(1).to_pylist()), strict=True):

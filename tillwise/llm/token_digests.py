@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.llm.byte_bpe import TEXTS_AT_ONCE, ByteCodec, tokenizer_from_ranks
+from tillwise.llm.byte_bpe import TEXTS_AT_ONCE, codec_of, tokenizer_from_ranks
 
 
 def digest_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -21,7 +21,7 @@ def digest_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteCodec(tokenizer_json)
+        codec = codec_of(tokenizer_json)
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             counts, of_ids, of_text = [], [], []
