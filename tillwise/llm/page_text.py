@@ -138,8 +138,8 @@ def occurrence_classes(pages: DataFrame) -> DataFrame:
     frequent = vectors.join(hosts, "host").filter(F.col("pages") >= LEAST_SHARE * F.col("of"))
     classes = frequent.groupBy("host", "pages", "vector").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= LEAST_CLASS)
     template = frequent.join(classes, ["host", "pages", "vector"], "left_semi")
-    # A fixed text belongs to the template if the tag around it does: the classes nest.
-    frame = template.filter("not fixed").select("host", F.col("token").alias("parent"))
+    # A fixed text belongs to the template only where the tag around it is in most pages as well.
+    frame = frequent.filter("not fixed").select("host", F.col("token").alias("parent"))
     nested = template.filter("fixed").join(frame, ["host", "parent"], "left_semi")
     return nested.groupBy("host").agg(F.collect_set("token").alias("fixed"))  # no more than one page holds
 
