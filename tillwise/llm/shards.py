@@ -51,11 +51,11 @@ def exchange(placed: DataFrame) -> DataFrame | None:
     """
     counts = placed.filter("group is not null").groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
     most = F.max(F.struct("n", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("wanted")))
-    wishes = placed.join(counts.groupBy("group").agg(most.alias("m")).select("group", "m.wanted"), "group", "left")
     # A document moves from its shard to the wanted one (linked), or can make room in its own.
-    state = materialize(
-        wishes.select("id", "link", "group", "shard", F.when(F.col("wanted") != F.col("shard"), F.col("wanted")).alias("wanted"))
-    )
+    linked = placed.filter("group is not null").join(counts.groupBy("group").agg(most.alias("m")).select("group", "m.wanted"), "group")
+    linked = linked.withColumn("wanted", F.when(F.col("wanted") != F.col("shard"), F.col("wanted")))
+    unlinked = placed.filter("group is null").withColumn("wanted", F.lit(None).cast("int"))
+    state = materialize(linked.unionByName(unlinked))
     movers = state.filter("wanted is not null").groupBy("shard", "wanted").agg(F.count(F.lit(1)).alias("n"))
     room = state.filter("group is null").groupBy("shard").agg(F.count(F.lit(1)).alias("room")).withColumnRenamed("shard", "wanted")
     # Places in each wanted shard, handed to the shards that movers come from: at most shards**2 rows.
