@@ -28,6 +28,7 @@ LEAST_PAGES = 4
 
 LEAST_SHARE = 0.8
 LEAST_CLASS = 3
+HOST_PARTS = 64
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^<>"'])*)>|<[!?][^>]*>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -168,7 +169,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                 ["id", "url", "text", "n_chars"],
             )
 
-    joined = rows.join(templates, "host", "left").select("id", "url", "html", "fixed")
+    # A host may hold a third of all pages: its pages are dealt to several tasks, its template to each.
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(HOST_PARTS)).cast("int"))
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    joined = dealt.join(templates, ["host", "part"], "left").select("id", "url", "html", "fixed")
     return joined.mapInArrow(extracted, "id bigint, url string, text string, n_chars bigint").withColumnRenamed("id", id_col)
 
 
