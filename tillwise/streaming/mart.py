@@ -5,8 +5,8 @@ the deliveries of all three tables that arrived together. For each batch the job
 
 1. appends the batch's raw rows to three exactly-once logs (the facts landed so far);
 2. finds the stores the batch can change: stores of its receipt lines and of every other header
-   of those receipts, stores of coupons on those receipt items, stores of its door counts and
-   stores of its coupons;
+   of those receipts, stores of its door counts, and every store with a coupon whose id is among
+   its coupons or on those receipt items;
 3. recomputes the mart rows of just those stores from the facts landed so far, with the same
    operators as the batch mart, and upserts them into the stored mart;
 4. writes the full mart (one row per store, small) as a new snapshot and repoints the catalog
@@ -48,16 +48,25 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def touched_stores(lines_batch: DataFrame, traffic_batch: DataFrame, coupons_batch: DataFrame, lines_all: DataFrame, coupons_all: DataFrame) -> DataFrame:
-    """Store codes whose mart row a batch can change (distinct, small)."""
+    """Store codes whose mart row a batch can change.
+
+    A coupon id is priced once, at its first match. A new coupon row, or a new receipt item that
+    makes one match, can move that match to another store, so every store that has a coupon with
+    the same id is touched.
+    """
     receipts = lines_batch.select("billnum").distinct()
     items = lines_batch.select("billnum", "material").distinct()
+    coupon_ids = (
+        coupons_all.join(items, ["billnum", "material"], "left_semi").select("coupon_id")
+        .unionByName(coupons_batch.select("coupon_id"))
+        .distinct()
+    )
     return reduce(
         DataFrame.unionByName,
         [
             lines_all.join(receipts, "billnum", "left_semi").select("plant"),
-            coupons_all.join(items, ["billnum", "material"], "left_semi").select("plant"),
+            coupons_all.join(coupon_ids, "coupon_id", "left_semi").select("plant"),
             traffic_batch.select("plant"),
-            coupons_batch.select("plant"),
         ],
     ).filter(F.col("plant").isNotNull()).distinct()
 
@@ -65,9 +74,10 @@ def touched_stores(lines_batch: DataFrame, traffic_batch: DataFrame, coupons_bat
 def mart_for_stores(raw: RawSources, stores: DataFrame, restrict: bool = True) -> DataFrame:
     """Mart rows of the given stores from raw facts, reading only the facts they depend on.
 
-    A store's sales come from receipts with a line in that store, and its coupons may point at
-    receipts of other stores; all lines of those receipts, the store's coupons and its door
-    counts are all its mart row needs. Restricting the inputs first keeps a batch's work
+    A store's sales come from receipts with a line in that store. Its coupons may point at receipts
+    of other stores, and share their id with coupons of other stores, which decides where the id is
+    priced. All lines of those receipts, all coupons with those ids and the store's door counts are
+    all its mart row needs. Restricting the inputs first keeps a batch's work
     proportional to the stores it touched rather than to the whole history. When every store is
     being computed (``restrict=False``) the restriction is skipped.
     """
@@ -75,7 +85,8 @@ def mart_for_stores(raw: RawSources, stores: DataFrame, restrict: bool = True) -
     if not restrict:
         totals = M.store_totals(M.ModelTables.from_raw(raw))
         return M.store_performance(raw.stores, totals)
-    coupons = raw.coupons.join(keep, "plant", "left_semi")
+    coupon_ids = raw.coupons.join(keep, "plant", "left_semi").select("coupon_id").distinct()
+    coupons = raw.coupons.join(coupon_ids, "coupon_id", "left_semi")
     receipts = (
         raw.receipt_lines.join(keep, "plant", "left_semi").select("billnum")
         .unionByName(coupons.select("billnum"))
