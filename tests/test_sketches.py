@@ -124,12 +124,9 @@ def test_frequent_itemsets_match_brute_force(spark):
     assert pairs == {k: v[0] for k, v in expected.items() if len(k) == 2}
 
 
-def test_bucketed_rank_equals_one_window(spark):
+def test_rank_with_ties_nulls_and_a_common_value(spark):
     # Made-up values with ties, nulls and a value shared by a third of the rows.
     rows = [(f"s{i}", D(i % 97) if i % 13 else None) for i in range(3000)] + [(f"h{i}", D("50")) for i in range(1500)]
-    df = spark.createDataFrame(rows, "plant string, v decimal(18,2)")
-    bucketed = S.descending_rank(df, "v", "r", buckets=16, single_task_rows=0)
-    single = S.descending_rank(df, "v", "r")
-    assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)
+    ranked = S.descending_rank(spark.createDataFrame(rows, "plant string, v decimal(18,2)"), "v", "r")
     exact = {p: 1 + sum(1 for _, w in rows if w is not None and (v is None or w > v)) for p, v in rows}
-    assert {r["plant"]: r["r"] for r in bucketed.collect()} == exact
+    assert {r["plant"]: r["r"] for r in ranked.collect()} == exact

@@ -10,10 +10,11 @@ the sketch miss its rank guarantee for some store, that store alone is recompute
 
 from __future__ import annotations
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.warehouse import materialize
+
 # Rank accuracy of the bracketing sketch: ranks are off by at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 10_000
 BRACKET = 3.0 / SKETCH_ACCURACY
@@ -132,41 +133,23 @@ def sample_groups(rows: DataFrame, keys: list[str], fraction: float, seed: int)
     return rows.filter(draw < F.lit(int(fraction * resolution)))
 
 
-def descending_rank(
-    df: DataFrame, value: str, name: str, buckets: int = 1024, single_task_rows: int = 1_000_000
-) -> DataFrame:
+def descending_rank(df: DataFrame, value: str, name: str) -> DataFrame:
     """``df`` with column ``name``: 1 + the number of rows with a strictly greater ``value``.
 
     Equal values share a rank and the next rank is skipped (competition ranking); a null value
-    ranks after all others. One ordered window sends every row to one task, so it is used only
-    when a count shows at most ``single_task_rows`` rows. Beyond that the rows are cut into
-    value ranges at approximate quantiles (Spark ML's quantile discretizer; equal values always
-    share a range): each range is ranked on its own, and its offset is the exact number of rows
-    in the ranges above it, a running sum over at most ``buckets`` rows. Only the range
-    boundaries, at most ``buckets`` numbers, pass through the driver.
+    ranks after all others. Rows are first reduced to distinct values with their counts, so a value
+    shared by very many rows is one row. The values are dealt to value ranges, highest first; a
+    value's rank is the rows in the ranges above it plus the rows above it in its own range.
     """
     v = F.col(value)
-    if df.count() <= single_task_rows:
-        everything = Window.orderBy(v.desc_nulls_last())
-        return df.withColumn(name, F.rank().over(everything).cast("int"))
-    keyed = df.withColumn("_order_value", v.cast("double"))
-    present = keyed.filter(v.isNotNull())
-    discretizer = QuantileDiscretizer(
-        numBuckets=buckets, inputCol="_order_value", outputCol="_bucket", relativeError=1.0 / (10 * buckets)
-    )
-    if present.limit(1).count() == 0:
-        bucketed = keyed.withColumn("_bucket", F.lit(-1.0))
-    else:
-        model = discretizer.setHandleInvalid("keep").fit(present)
-        bucketed = model.transform(keyed.fillna({"_order_value": float("nan")}))
-    bucketed = bucketed.withColumn("_bucket", F.when(v.isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int")))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum(F.when(F.col("_bucket") >= 0, F.col("_rows"))).over(above), F.lit(0)).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(v.desc())
-    ranked = bucketed.join(offsets, "_bucket").withColumn("_within", F.rank().over(within))
-    rank = F.when(v.isNull(), F.col("_offset") + 1).otherwise(F.col("_offset") + F.col("_within")).cast("int")
-    return ranked.withColumn(name, rank).drop("_bucket", "_offset", "_within", "_order_value")
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(v.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    order = F.col("_value").desc_nulls_last()
+    dealt = materialize(counts.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = dealt.groupBy("_range").agg(F.sum("_rows").alias("_rows")).select("_range", F.sum("_rows").over(earlier).alias("_above"))
+    greater = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = dealt.select("_value", "_range", F.sum("_rows").over(greater).alias("_inside"))
+    rank = F.coalesce("_above", F.lit(0)) + F.coalesce("_inside", F.lit(0)) + 1
+    ranks = inside.join(offsets, "_range").select("_value", rank.cast("int").alias(name))
+    return df.join(ranks, v.eqNullSafe(F.col("_value"))).drop("_value")
