@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import rounded_ratio, round_money, unscaled
 from tillwise.model import MONEY_SUM
 from tillwise.operators import mart as M
-from tillwise.operators.normalize import daily_traffic_intervals, link_coupons
+from tillwise.operators.normalize import clean_receipt_lines, daily_traffic_intervals, link_coupons
 from tillwise.operators.sketches import descending_rank
 
 
@@ -410,3 +410,54 @@ def promo_basket_uplift(lines: DataFrame, linked_coupons: DataFrame) -> DataFram
         average("s_without", "n_without").alias("avg_amount_without"),
         uplift.alias("uplift_pct"),
     )
+
+
+def overdiscounted_items(priced_coupons: DataFrame) -> DataFrame:
+    """Items on which more coupons were redeemed than units sold, or discounted above their revenue.
+
+    Points at misuse and at promotions priced too high. Every priced coupon of an item counts,
+    whichever store accepted it; a comparison with a missing value is not a finding.
+    """
+    total = F.coalesce(F.sum("discount_amount"), F.lit(0))
+    items = priced_coupons.groupBy("billnum", "material", "rpa_sat", "qty").agg(
+        F.count(F.lit(1)).alias("coupons"), total.alias("discount_total")
+    )
+    flagged = items.withColumn("too_many_coupons", F.coalesce(F.col("coupons") > F.col("qty"), F.lit(False))).withColumn(
+        "above_revenue", F.coalesce(F.col("discount_total") > F.col("rpa_sat"), F.lit(False))
+    )
+    return flagged.filter(F.col("too_many_coupons") | F.col("above_revenue")).select(
+        "billnum", "material", "rpa_sat", "qty", "coupons",
+        round_money(F.col("discount_total")).alias("discount_total"), "too_many_coupons", "above_revenue",
+    )
+
+
+def month_close_restatements(receipt_lines: DataFrame, close_hour: int = 5) -> DataFrame:
+    """Revenue and receipts per store and month: as first reported, and as known now.
+
+    A month is first reported at ``close_hour`` on the first day of the next one, from the lines
+    landed by then. Copies of a line count from their first landing, so a copy sent again after
+    the close changes nothing.
+    """
+    lines = clean_receipt_lines(receipt_lines)
+    heads = (
+        lines.filter(F.col("plant").isNotNull() & F.col("calday").isNotNull())
+        .groupBy("billnum", "plant", "calday")
+        .agg(F.min("loaded_at").alias("head_landed"))
+        .withColumn("month", month("calday"))
+        .withColumn("close", F.add_months("month", 1).cast("timestamp_ntz") + F.expr(f"interval {close_hour} hours"))
+    )
+    sold = heads.join(lines.select("billnum", "rpa_sat", "loaded_at"), "billnum")
+    reported = (F.col("head_landed") < F.col("close")) & (F.col("loaded_at") < F.col("close"))
+    revenue = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,2)")
+    totals = sold.groupBy("plant", "month").agg(
+        revenue(F.when(reported, F.col("rpa_sat"))).alias("reported_revenue"),
+        revenue(F.col("rpa_sat")).alias("current_revenue"),
+        F.countDistinct(F.when(reported, F.col("billnum"))).alias("reported_bills"),
+        F.countDistinct("billnum").alias("current_bills"),
+    )
+    change = (F.col("current_revenue") - F.col("reported_revenue")).cast("decimal(28,2)")
+    percent = rounded_ratio(unscaled(change, 2), unscaled(F.col("reported_revenue"), 2), multiplier=100)
+    return totals.select(
+        "plant", "month", "reported_revenue", "current_revenue", change.alias("change"),
+        F.when(F.col("reported_revenue") != 0, percent).alias("change_pct"), "reported_bills", "current_bills",
+    )

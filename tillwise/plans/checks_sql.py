@@ -189,37 +189,6 @@ FULL_REFRESH_SQL = _with(
     },
 )
 
-# The stored mart after a gated build: the mart when every gate check passes, else no rows.
-MATERIALIZE_MART_SQL = _with(
-    "select * from mart where (select sum(failures) from gate) = 0 order by plant",
-    *MART_CTES,
-    extra={**_MART_CTE, "reconciled": _RECONCILE, "gate": _GATE_SELECT},
-)
-
-_MONTHLY_FACTS = {
-    "bills_head": ("bills_head", "calday"),
-    "traffic": ("traffic", "traffic_date"),
-    "coupons": ("linked", "coupon_date"),
-}
-
-# Rows per table and month, or no rows when any date is null or outside 2024-01-01..2024-07-01.
-WRITE_MONTHLY_PARTITIONS_SQL = _with(
-    """select table_name, month, row_count from monthly
-       where (select count(*) from outside) = 0""",
-    *MODEL_CTES,
-    extra={
-        "monthly": "\nunion all\n".join(
-            f"select '{t}' as table_name, date_trunc('month', {c}) :: date as month, cast(count(*) as bigint) as row_count "
-            f"from {src} group by 2"
-            for t, (src, c) in _MONTHLY_FACTS.items()
-        ),
-        "outside": "\nunion all\n".join(
-            f"select 1 from {src} where {c} is null or {c} < date '2024-01-01' or {c} >= date '2024-07-01'"
-            for src, c in _MONTHLY_FACTS.values()
-        ),
-    },
-)
-
 WRITE_BUCKETED_FACTS_SQL = _with(
     "\nunion all\n".join(
         f"select '{t}' as table_name, cast(count(*) as bigint) as row_count from {_MODEL_SOURCE[t]}"

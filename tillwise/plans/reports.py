@@ -171,7 +171,8 @@ def approx_bill_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_distinct_bills(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct receipts per store."""
-    est = S.approx_distinct(_lines(spark, source_dir), "plant", "billnum")
+    # Copies and items add no new (store, receipt) pair, so the raw lines give the same estimate.
+    est = S.approx_distinct(RawSources.read(spark, source_dir).receipt_lines, "plant", "billnum")
     return est.select("plant", F.col("estimate").alias("bills_estimate"))
 
 
@@ -217,3 +218,14 @@ def promo_basket_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average receipt with and without a redeemed coupon, per store."""
     _, model = _model(spark, source_dir)
     return A.promo_basket_uplift(M.bill_lines(model.bills_head, model.bills_item), model.coupons)
+
+
+def overdiscounted_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt items with more coupons than units, or discounts above their revenue."""
+    _, model = _model(spark, source_dir)
+    return A.overdiscounted_items(_priced(model))
+
+
+def month_close_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each store's month moved after it was first reported."""
+    return A.month_close_restatements(RawSources.read(spark, source_dir).receipt_lines)

@@ -371,3 +371,42 @@ PROMO_BASKET_UPLIFT_SQL = _with(
     *LINES,
     "linked",
 )
+
+OVERDISCOUNTED_ITEMS_SQL = _with(
+    f"""
+    select billnum, material, rpa_sat, qty, coupons, {cents_to_money(half_away("total", "cast(10000000000 as hugeint)"))} as discount_total,
+           coalesce(coupons > qty, false) as too_many_coupons,
+           coalesce(total > cast(rpa_sat * 100 as hugeint) * 10000000000, false) as above_revenue
+    from (select billnum, material, rpa_sat, qty, count(*) as coupons, cast(coalesce(sum(amount_u12), 0) as hugeint) as total
+          from priced group by billnum, material, rpa_sat, qty)
+    where coalesce(coupons > qty, false) or coalesce(total > cast(rpa_sat * 100 as hugeint) * 10000000000, false)""",
+    *PRICED,
+)
+
+# What a month's close saw is built month by month from the rows landed before it.
+MONTH_CLOSE_RESTATEMENTS_SQL = _with(
+    f"""
+    select plant, month, cast(coalesce(then_revenue, 0) as decimal(28,2)) as reported_revenue,
+           cast(now_revenue as decimal(28,2)) as current_revenue,
+           cast(now_revenue - coalesce(then_revenue, 0) as decimal(28,2)) as change,
+           case when coalesce(then_revenue, 0) <> 0 then
+               {cents_to_money(half_away("cast((now_revenue - then_revenue) * 100 as hugeint) * 10000", "cast(then_revenue * 100 as hugeint)"))} end as change_pct,
+           coalesce(then_bills, 0) as reported_bills, now_bills as current_bills
+    from current_months left join closed_months using (plant, month)""",
+    *LINES,
+    extra={
+        "current_months": """
+            select plant, cast(date_trunc('month', calday) as date) as month, coalesce(sum(rpa_sat), 0) as now_revenue,
+                   count(distinct billnum) as now_bills
+            from bill_lines where plant is not null and calday is not null group by 1, 2""",
+        "landed": """
+            select distinct m.month, billnum, posnr, plant, calday, material, rpa_sat, qty
+            from receipt_lines r join (select distinct month from current_months) m
+              on r.loaded_at < m.month + interval 1 month + interval 5 hour""",
+        "closed_months": """
+            select h.plant, h.month, sum(i.rpa_sat) as then_revenue, count(distinct h.billnum) as then_bills
+            from (select distinct month, billnum, plant, calday from landed where date_trunc('month', calday) = month) h
+            join (select month, billnum, material, sum(rpa_sat) as rpa_sat from landed group by 1, 2, 3) i using (month, billnum)
+            group by 1, 2""",
+    },
+)
