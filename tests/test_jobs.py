@@ -10,10 +10,12 @@ from decimal import Decimal as D
 import fixtures as fx
 import pytest
 
-from tillwise.model import MART_COLUMNS, RAW_SCHEMAS
+from oracle import assert_same
+from tillwise.model import MART_COLUMNS, MODEL_SCHEMAS, MODEL_TABLES, RAW_SCHEMAS
 from tillwise.operators import mart as M
-from tillwise.plans import refresh
-from tillwise.sources import csv, layout, serving
+from tillwise.operators import quality as Q
+from tillwise.plans import mart_sql, refresh
+from tillwise.sources import csv, layout, run_lock, serving
 from tillwise.sources.raw import RawSources
 from tillwise.sources.warehouse import Warehouse
 
@@ -49,15 +51,15 @@ def test_materialize_keeps_previous_mart_when_a_check_fails(spark, tmp_path, war
     good = golden_raw(spark, tmp_path / "good")
     stored = refresh.materialize_mart(spark, good, warehouse)
     assert [r["plant"] for r in stored.collect()] == sorted(fx.EXPECTED_MART)
-    first_location = warehouse.location(refresh.MART_TABLE)
+    released = warehouse.released_locations()
     # A receipt of a store missing from the store list: its revenue cannot reach the mart.
     unknown = [("B6", 1, "T7", fx.D1, "A", D("5.00"), 1, T0)]
     bad = golden_raw(spark, tmp_path / "bad", extra_lines=unknown)
     with pytest.raises(refresh.CheckFailed) as failed:
         refresh.materialize_mart(spark, bad, warehouse)
     assert failed.value.check == "revenue reconciliation" and failed.value.failures == 1
-    assert warehouse.location(refresh.MART_TABLE) == first_location
-    assert warehouse.read(refresh.MART_TABLE).count() == len(fx.EXPECTED_MART)
+    assert warehouse.released_locations() == released
+    assert refresh.read_mart(spark, warehouse).count() == len(fx.EXPECTED_MART)
 
 
 def test_publishing_twice_leaves_the_same_table(spark, tmp_path, warehouse):
@@ -90,6 +92,71 @@ def test_full_refresh_stops_at_the_load_stage(spark, tmp_path, warehouse):
     assert not warehouse.table_exists(serving.SERVING_TABLE)
 
 
+def test_stopped_run_leaves_the_released_tables_alone(spark, tmp_path, warehouse, monkeypatch):
+    good = golden_raw(spark, tmp_path / "good")
+    refresh.full_refresh(spark, good, warehouse)
+    released = warehouse.released_locations()
+    assert set(released) == {*MODEL_TABLES, refresh.MART_TABLE}
+    more = golden_raw(spark, tmp_path / "more", extra_lines=[("B6", 1, "T1", fx.D1, "A", D("5.00"), 1, T0)])
+
+    def killed(*_, **__):
+        raise KeyboardInterrupt
+
+    # Stopped while a table is written, and while the release itself is.
+    for place, name in ((type(warehouse), "write_once"), (type(warehouse), "release")):
+        with monkeypatch.context() as patched:
+            patched.setattr(place, name, killed)
+            with pytest.raises(KeyboardInterrupt):
+                refresh.full_refresh(spark, more, warehouse)
+        assert warehouse.released_locations() == released
+    os.makedirs(warehouse.path("releases", "000000000099"))  # a release without its marker
+    assert warehouse.released_locations() == released
+    refresh.full_refresh(spark, more, warehouse)
+    assert refresh.released_model(spark, warehouse).bills_item.count() == len(fx.BILLS_ITEM) + 1
+    folders = {os.path.dirname(os.path.dirname(p)) for t, p in warehouse.released_locations().items() if t in MODEL_TABLES}
+    assert len(folders) == 1
+
+
+def test_one_run_at_a_time(warehouse):
+    with run_lock.single_run(warehouse, beat=0.2):
+        with pytest.raises(run_lock.RunInProgress):
+            with run_lock.single_run(warehouse, dead=3):
+                pass
+    with run_lock.single_run(warehouse, beat=60):
+        # The holder does not touch its file any more, as after a kill.
+        with run_lock.single_run(warehouse, dead=1):
+            pass
+
+
+def test_quarantine_keeps_every_row_somewhere(spark, tmp_path, warehouse, odd_dir):
+    run = "a-run"
+    mart = refresh.refresh_with_quarantine(spark, odd_dir, warehouse, run)
+    assert_same(mart, mart_sql.KEPT_STORE_PERFORMANCE_SQL, odd_dir, ordered=True)
+    raw = RawSources.read(spark, odd_dir)
+    kept = refresh.released_model(spark, warehouse)
+    for name, rows in {**refresh.model_tables(raw), "coupons": raw.coupons}.items():
+        aside = refresh.quarantined_rows(spark, run, name, warehouse)
+        copies = aside.selectExpr("coalesce(sum(copies), 0) as n").first()["n"]
+        assert kept.table(name).count() + copies == rows.count(), name
+    report = Q.constraint_report({name: kept.table(name) for name in MODEL_TABLES}).collect()
+    assert all(r[c] == 0 for r in report for c in ("null_rows", "duplicate_keys", "orphan_rows", "domain_rows"))
+
+
+def test_refresh_from_csv_publishes_the_mart(spark, tmp_path, warehouse):
+    # Made-up exports for the test: own headings for stores, two files with different column order.
+    model = fx.model(spark)
+    for name in MODEL_TABLES:
+        table = model.table(name)
+        if name == "stores":
+            table = table.withColumnsRenamed({"plant": "code", "store_name": "title"})
+        halves = table.randomSplit([0.5, 0.5], 1)
+        for order, half in zip((table.columns, table.columns[::-1]), halves, strict=True):
+            half.select(*order).coalesce(1).write.mode("append").csv(str(tmp_path / f"{name}.csv"), header=True)
+    headings = {"stores": {"plant": "code", "store_name": "title"}}
+    mart = refresh.refresh_from_csv(spark, str(tmp_path), headings, warehouse)
+    assert [tuple(r) for r in mart.collect()] == sorted(fx.EXPECTED_MART.values())
+
+
 def test_monthly_partitions_reject_dates_outside_the_range(spark, tmp_path, warehouse):
     folder = golden_raw(spark, tmp_path)
     from tillwise.plans import storage
@@ -143,6 +210,27 @@ def test_csv_rejects_unknown_columns_and_bad_values(spark, tmp_path):
         csv.load_csv(spark, str(tmp_path / "b.csv"), RAW_SCHEMAS["promos"]).collect()
 
 
+def test_csv_binds_every_file_by_its_own_header(spark, tmp_path):
+    _write_csv(str(tmp_path / "stores.csv" / "a.csv"), "plant,store_name\nM1,one\n")
+    _write_csv(str(tmp_path / "stores.csv" / "b.csv"), "store_name,plant\ntwo,M2\n")
+    df = csv.load_csv(spark, str(tmp_path / "stores.csv"), RAW_SCHEMAS["stores"])
+    assert sorted(map(tuple, df.collect())) == [("M1", "one"), ("M2", "two")]
+
+
+@pytest.mark.parametrize(
+    ("table", "text"),
+    [
+        ("promos", "promo_id,material,type_id,discount\nP,1,001,12.345\n"),
+        ("coupons", "coupon_id,plant,billnum,material,promo_id,coupon_date\nC,M,B,1,P,2024\n"),
+        ("traffic", "plant,traffic_date,quantity\nM,2024-01-01,1.5\n"),
+    ],
+)
+def test_csv_rejects_values_that_would_change(spark, tmp_path, table, text):
+    _write_csv(str(tmp_path / "t.csv"), text)
+    with pytest.raises(Exception, match="cannot convert"):
+        csv.load_csv(spark, str(tmp_path / "t.csv"), MODEL_SCHEMAS[table]).collect()
+
+
 def test_jdbc_publish_replaces_contents(spark, tmp_path):
     # Embedded in-memory Derby: a database inside this JVM, no server involved.
     folder = golden_raw(spark, tmp_path)
@@ -164,6 +252,8 @@ def test_command_line_exit_codes(spark, tmp_path):
 
     clean = golden_raw(spark, tmp_path / "clean")
     assert main(["all", "--source", clean]) == 0
+    assert main(["publish"]) == 0
+    assert main(["all", "--source", clean, "--quarantine"]) == 0
     unknown = [("B6", 1, "T7", fx.D1, "A", D("5.00"), 1, T0)]
     dirty = golden_raw(spark, tmp_path / "dirty", extra_lines=unknown)
     assert main(["mart", "--source", dirty]) == 1

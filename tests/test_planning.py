@@ -4,37 +4,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from tillwise.operators import normalize as N
+from tillwise.model import MODEL_SCHEMAS
 from tillwise.operators import planning as P
 from tillwise.plans import reports
 from tillwise.sources.raw import RawSources
 
 
-def test_forecast_beats_the_store_mean_on_held_out_days(spark, medium_dir):
-    raw = RawSources.read(spark, medium_dir)
-    daily = (
-        N.rollup_daily_traffic(raw.traffic_intervals)
-        .join(raw.stores.select("plant"), "plant", "left_semi")
-        .filter(F.col("quantity").isNotNull())
-    )
-    end = daily.agg(F.max("traffic_date")).first()[0]
-    cut = end - dt.timedelta(days=14)
-    train = daily.filter(F.col("traffic_date") <= F.lit(cut))
-    held_out = daily.filter(F.col("traffic_date") > F.lit(cut))
-    forecast = P.traffic_forecast(train, raw.stores, 14).withColumnRenamed("forecast_date", "traffic_date")
-    dates = {r["traffic_date"] for r in forecast.select("traffic_date").distinct().collect()}
-    assert dates == {cut + dt.timedelta(days=i) for i in range(1, 15)}
-    naive = train.groupBy("plant").agg(F.avg("quantity").alias("naive"))
-    scored = held_out.join(forecast, ["plant", "traffic_date"]).join(naive, "plant")
-    errors = scored.agg(
-        F.avg(F.abs(F.col("quantity") - F.col("visitors_forecast"))).alias("model"),
-        F.avg(F.abs(F.col("quantity") - F.col("naive"))).alias("naive"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    assert errors["n"] > 0
-    assert errors["model"] <= errors["naive"]
+def test_forecast_is_as_good_as_the_week_before(spark, medium_dir):
+    rows = reports.traffic_forecast_accuracy(spark, medium_dir).collect()
+    assert rows and all(len(r["forecast"]) == 14 and min(r["forecast"]) >= 0 for r in rows)
+    assert sum(r["mean_abs_error"] for r in rows) <= 1.1 * sum(r["naive_abs_error"] for r in rows)
+
+
+def test_every_counted_store_gets_a_forecast(spark):
+    monday = dt.date(2024, 1, 1)
+    steady = [("A", monday + dt.timedelta(days), 10 if days % 7 else 0) for days in range(70)]
+    rows = [*steady, ("closed", monday, 50), ("null count", monday, None), (None, monday, 5)]
+    forecast = P.traffic_forecast(spark.createDataFrame(rows, MODEL_SCHEMAS["traffic"]), 7, weekday_shrink=0.0).collect()
+    found = {(r["plant"], r["forecast_date"].weekday()): round(r["visitors_forecast"], 6) for r in forecast}
+    assert len(found) == 21
+    assert [found["A", day] for day in range(7)] == [0, 10, 10, 10, 10, 10, 10]
+    assert {v for (plant, _), v in found.items() if plant != "A"} == {0}
+    accuracy = P.forecast_accuracy(spark.createDataFrame([], MODEL_SCHEMAS["traffic"]))
+    assert accuracy.count() == 0
 
 
 def test_segments_cover_every_store_and_repeat(spark, medium_dir):
@@ -44,3 +36,12 @@ def test_segments_cover_every_store_and_repeat(spark, medium_dir):
     assert set(first.values()) <= set(range(4))
     again = {r["plant"]: r["segment"] for r in reports.store_segmentation(spark, medium_dir).collect()}
     assert again == first
+
+
+def test_segment_profile_adds_up(spark, medium_dir):
+    rows = reports.store_segmentation_profile(spark, medium_dir).collect()
+    stores = sorted(r["plant"] for r in RawSources.read(spark, medium_dir).stores.collect())
+    assert [r["segment"] for r in rows] == list(range(1, len(rows) + 1)) and 2 <= len(rows) < len(stores)
+    assert sorted(p for r in rows for p in r["plants"]) == stores
+    receipts = [r["avg_bill_amount"] for r in rows]
+    assert receipts == sorted(receipts, reverse=True)

@@ -1,29 +1,61 @@
 """Run the daily refresh, or one of its stages, as a Spark application.
 
     spark-submit --py-files tillwise.zip -m tillwise all --source /landing/today
-    python -m tillwise mart --source /landing/today
+    python -m tillwise all --source /landing/today --quarantine
+    python -m tillwise all --csv /exports/today --headings headings.json
+    python -m tillwise publish --jdbc-url jdbc:postgresql://host/db --jdbc-table store_mart
 
-Stages: ``load`` (model tables with constraint checks), ``mart`` (gated store mart),
-``publish`` (serving table) and ``all`` (the three in order, stopping at the first failure).
-Output lands under ``<spark.checkpoint.dir>/tillwise``; the session must name that folder on a
-cluster.
+Stages: ``load`` (model tables with constraint checks), ``mart`` (gated store mart), ``publish``
+(the stored mart to the serving table) and ``all`` (the three in order, stopping at the first
+failure). Output lands under ``<spark.checkpoint.dir>/tillwise``; the session must name that folder
+on a cluster. A database user and password are read from JDBC_USER and JDBC_PASSWORD.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
+import os
 import sys
+from pathlib import Path
 
 from tillwise.plans import refresh
 from tillwise.session import session
+from tillwise.sources.run_lock import RunInProgress
+from tillwise.sources.serving import JdbcTarget
 
 
-def main(argv: list[str] | None = None) -> int:
+def _database(args: argparse.Namespace) -> JdbcTarget | None:
+    if not args.jdbc_url:
+        return None
+    given = {"driver": args.jdbc_driver, "user": os.environ.get("JDBC_USER"), "password": os.environ.get("JDBC_PASSWORD")}
+    return JdbcTarget(args.jdbc_url, args.jdbc_table, {name: value for name, value in given.items() if value})
+
+
+def _arguments(argv: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail store-mart refresh on Spark")
     parser.add_argument("stage", choices=[*refresh.STAGES, "all"], nargs="?", default="all")
-    parser.add_argument("--source", required=True, help="folder holding the raw <table>.parquet landings")
+    parser.add_argument("--source", help="folder holding the raw <table>.parquet landings")
+    parser.add_argument("--csv", help="with 'all': folder holding <table>.csv exports of the model tables instead")
+    parser.add_argument("--headings", help='with --csv: JSON file of {"table": {"column": "heading in the export"}}')
+    parser.add_argument("--quarantine", action="store_true", help="with 'all': set aside rows that break a constraint and go on")
+    parser.add_argument("--jdbc-url", help="also publish to this database")
+    parser.add_argument("--jdbc-table", default="store_mart")
+    parser.add_argument("--jdbc-driver", help="class name of the JDBC driver")
     args = parser.parse_args(argv)
+    if args.csv and (args.stage != "all" or args.source or args.quarantine):
+        parser.error("--csv goes with the stage 'all' and neither --source nor --quarantine")
+    if args.quarantine and args.stage != "all":
+        parser.error("--quarantine goes with the stage 'all'")
+    if args.stage != "publish" and not (args.source or args.csv):
+        parser.error("--source is required")
+    return args
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _arguments(argv)
     spark = session(f"tillwise-{args.stage}")
+    database = _database(args)
     try:
         if args.stage == "load":
             result = refresh.reload_sources(spark, args.source)
@@ -32,14 +64,22 @@ def main(argv: list[str] | None = None) -> int:
         if args.stage == "mart":
             print(f"mart stored: {refresh.materialize_mart(spark, args.source).count()} rows")
         elif args.stage == "publish":
-            print(f"serving table published: {refresh.publish_mart(spark, args.source).count()} rows")
+            print(f"serving table published: {refresh.publish_stored_mart(spark, database=database).count()} rows")
+        elif args.csv:
+            headings = json.loads(Path(args.headings).read_text("utf-8")) if args.headings else None
+            print(f"serving table published: {refresh.refresh_from_csv(spark, args.csv, headings, database=database).count()} rows")
+        elif args.quarantine:
+            print(f"serving table published: {refresh.refresh_with_quarantine(spark, args.source, database=database).count()} rows")
         else:
-            refresh.full_refresh(spark, args.source).show(100, truncate=False)
+            refresh.full_refresh(spark, args.source, database=database).show(100, truncate=False)
         return 0
     except refresh.CheckFailed as failed:
         print(str(failed), file=sys.stderr)
         failed.report.show(100, truncate=False)
         return 1
+    except (RunInProgress, LookupError) as refused:
+        print(str(refused), file=sys.stderr)
+        return 1
 
 
 if __name__ == "__main__":

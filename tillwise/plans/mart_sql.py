@@ -198,3 +198,46 @@ STORE_TRAFFIC_SQL = query("select * from traffic_totals", "traffic", "traffic_to
 STORE_COUPON_COUNTS_SQL = query(
     "select plant, cast(promo_sold as bigint) as promo_sold from coupon_totals", "linked", "coupon_totals"
 )
+
+
+def first_rows(source: str, key: str, order: str, sound: str) -> str:
+    """SQL for the first row of each key among the rows of ``source`` that pass ``sound``."""
+    return f"select * from {source} where {sound} qualify row_number() over (partition by {key} order by {order}) = 1"
+
+
+# The model tables without the rows that break a constraint, under the names the mart reads.
+KEPT_CTES: dict[str, str] = {
+    "clean_lines": CTES["clean_lines"],
+    "all_heads": CTES["bills_head"],
+    "all_items": CTES["bills_item"],
+    "all_traffic": CTES["traffic"],
+    "stores": first_rows("main.stores", "plant", "store_name", "plant is not null and store_name is not null"),
+    "promo_types": first_rows("main.promo_types", "type_id", "description", "type_id is not null and description is not null"),
+    "promos": first_rows(
+        "main.promos",
+        "promo_id, material",
+        "type_id, discount",
+        "promo_id is not null and material is not null and discount >= 0 and type_id in (select type_id from promo_types)",
+    ),
+    "bills_head": first_rows(
+        "all_heads", "billnum", "plant, calday", "billnum is not null and calday is not null and plant in (select plant from stores)"
+    ),
+    "bills_item": """
+        select * from all_items
+        where material is not null and rpa_sat >= 0 and qty > 0 and billnum in (select billnum from bills_head)""",
+    "traffic": """
+        select * from all_traffic
+        where traffic_date is not null and quantity >= 0 and plant in (select plant from stores)""",
+    "coupons": first_rows(
+        "main.coupons",
+        "coupon_id",
+        "billnum, material, promo_id, plant, coupon_date, loaded_at nulls last",
+        """coupon_id is not null and coupon_date is not null and plant in (select plant from stores)
+          and (billnum, material) in (select (billnum, material) from bills_item)
+          and (promo_id, material) in (select (promo_id, material) from promos)""",
+    ),
+}
+
+KEPT_STORE_PERFORMANCE_SQL = "with " + ",\n".join(
+    f"{name} as ({body}\n)" for name, body in (KEPT_CTES | {name: CTES[name] for name in MART_CTES if name not in KEPT_CTES}).items()
+) + MART_SELECT

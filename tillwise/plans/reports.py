@@ -11,6 +11,7 @@ from tillwise.operators import sketches as S
 from tillwise.operators import mart as M
 from tillwise.operators import normalize as N
 from tillwise.operators import planning as P
+from tillwise.operators import repairs as R
 from tillwise.sources.raw import RawSources
 from tillwise.sources.warehouse import materialize
 
@@ -211,7 +212,23 @@ def store_segmentation(spark: SparkSession, source_dir: str, segments: int = 4)
 def traffic_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 14) -> DataFrame:
     """Forecast daily visitors per store for the two weeks after the data ends."""
     raw = RawSources.read(spark, source_dir)
-    return P.traffic_forecast(N.rollup_daily_traffic(raw.traffic_intervals), raw.stores, horizon_days)
+    return P.traffic_forecast(N.rollup_daily_traffic(raw.traffic_intervals), horizon_days)
+
+
+def traffic_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the forecast is off on the last two weeks, made from earlier days only."""
+    raw = RawSources.read(spark, source_dir)
+    return P.forecast_accuracy(N.rollup_daily_traffic(raw.traffic_intervals))
+
+
+def store_segmentation_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store segments with their members and average measures."""
+    return P.segment_profile(store_segmentation(spark, source_dir))
+
+
+def key_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys that match no master row, with the master key they were probably meant to be."""
+    return R.key_repairs(RawSources.read(spark, source_dir))
 
 
 def promo_basket_uplift(spark: SparkSession, source_dir: str) -> DataFrame:

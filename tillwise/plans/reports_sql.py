@@ -410,3 +410,29 @@ MONTH_CLOSE_RESTATEMENTS_SQL = _with(
             group by 1, 2""",
     },
 )
+
+
+def bare_key(key: str) -> str:
+    return f"ltrim(translate(trim({key}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0')"
+
+
+def lost_keys(table: str, column: str, master: str, master_column: str) -> str:
+    similar = f"select distinct {master_column} as k from {master} where {bare_key(master_column)} = {bare_key('found_key')}"
+    return f"""
+    select '{table}' as table_name, '{column}' as column_name, found_key, row_count,
+           (select count(*) from ({similar})) as candidates,
+           case when (select count(*) from ({similar})) = 1 then (select min(k) from ({similar})) end as proposed_key
+    from (select {column} as found_key, count(*) as row_count from {table}
+          where {column} is not null and {column} not in (select {master_column} from {master} where {master_column} is not null)
+          group by 1)"""
+
+
+KEY_REPAIRS_SQL = " union all ".join(
+    [
+        lost_keys("promos", "type_id", "promo_types", "type_id"),
+        lost_keys("receipt_lines", "plant", "stores", "plant"),
+        lost_keys("traffic_intervals", "plant", "stores", "plant"),
+        lost_keys("coupons", "plant", "stores", "plant"),
+        lost_keys("coupons", "billnum", "receipt_lines", "billnum"),
+    ]
+)

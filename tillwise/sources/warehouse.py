@@ -2,10 +2,13 @@
 
 All output lives under one shared root: ``<spark.checkpoint.dir>/tillwise``, the folder the
 cluster names for durable job state. Every run writes into a fresh folder of its own and a table
-is exposed only after it has been written completely (Spark's ``_SUCCESS`` marker) and checked.
-Exposing repoints a catalog table at the new folder, a single metadata change, so readers see the
-old table or the new one and never a partly written folder. Old run folders are left in place,
-which keeps the previous tables readable after a failed run.
+becomes visible only after it has been written completely (Spark's ``_SUCCESS`` marker) and checked.
+
+Tables that belong together are released together: a release is one small table that names the
+folder of every released table, and readers take the newest complete release. Single tables for
+other tools are exposed in the catalog, by repointing a catalog table at the new folder. Either
+way readers see the old tables or the new ones and never a partly written folder or a mix. Old run
+folders are left in place, which keeps the previous tables readable after a failed run.
 """
 
 from __future__ import annotations
@@ -110,6 +113,33 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")
 
+    def _releases(self) -> list[int]:
+        """Numbers of all releases, incomplete ones included, ascending."""
+        hpath, fs = hadoop_path(self.spark, self.path("releases"))
+        return sorted(int(str(s.getPath().getName())) for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def released_locations(self) -> dict[str, str]:
+        """Folder of every released table, all from the newest complete release."""
+        for number in reversed(self._releases()):
+            release = self.path("releases", f"{number:012d}")
+            if is_complete(self.spark, release):
+                return {row["table_name"]: row["location"] for row in self.spark.read.parquet(release).collect()}
+        return {}
+
+    def release(self, locations: dict[str, str]) -> None:
+        """Make new versions of all given tables visible at once; other released tables stay.
+
+        The write of the release is the switch: it counts from the moment its ``_SUCCESS`` marker
+        exists. Callers hold the lock of ``run_lock.single_run``.
+        """
+        for location in locations.values():
+            if not is_complete(self.spark, location):
+                raise RuntimeError(f"refusing to release an incomplete write at {location}")
+        tables = sorted((self.released_locations() | locations).items())
+        number = max(self._releases(), default=0) + 1
+        release = self.spark.createDataFrame(tables, "table_name string, location string").coalesce(1)
+        release.write.parquet(self.path("releases", f"{number:012d}"))
+
     def completed_attempt(self, stage_dir: str) -> str | None:
         """The first committed attempt folder under ``stage_dir``, if any."""
         hpath, fs = hadoop_path(self.spark, stage_dir)
