@@ -8,7 +8,9 @@
    its members are compared with its centre, never with one another, so a bucket of n texts gives
    n - 1 candidates.
 4. Candidates are confirmed on their whole shingle sets. Where a star leaves members of a bucket
-   in separate components, the bucket gets another star around a new centre.
+   in separate components, the bucket gets another star around a new centre, ``STAR_ROUNDS`` in all.
+   In a large bucket of texts that lie around the threshold a link can remain unfound after them;
+   its documents are then in separate classes.
 
 Bands are long and many rather than short and few: texts that share eight minima are nearly always
 similar enough, so a bucket's centre is linked to its members and little is left to later stars.
