@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
+from tillwise.llm import near_copies
 from tillwise.llm.exact_copies import mark_exact_copies, without_exact_copies
 from tillwise.llm.near_copies import near_copy_classes
 
@@ -54,3 +58,30 @@ def test_near_copies_match_brute_force(spark):
     texts = [" ".join(base), *changed, *chain, "One two", "one  TWO", "one two three", None, "", " \n", " ".join(base).upper(), "wörter " * 3000]
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(documents(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == brute_classes(texts)
+
+
+def test_texts_similar_to_one_another_but_not_to_their_centre_are_linked(spark, monkeypatch):
+    """Random edits put the texts around the threshold, so links lie between members of a star."""
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 2000)
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        start = draw.randrange(30)
+        words = base[start : start + 90]
+        words[draw.randrange(90)] = f"new{draw.randrange(1000)}"
+        texts.append(" ".join(words))
+    draw.shuffle(texts)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_classes(texts)
+
+
+def test_blocks_find_links_that_stars_miss(spark):
+    """The centre 1 is similar to neither 2 nor 3, which are similar to each other."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [None, " ".join(words), " ".join(words[30:] + ["x"] * 9), " ".join(words[32:] + ["x"] * 9), "a b c d e"]
+    docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    stars = spark.createDataFrame([(1, i, 90) for i in (1, 2, 3)] + [(4, 4, 2)], "centre bigint, id bigint, n_shingles bigint")
+    classes = spark.createDataFrame([], "node bigint, component bigint")
+    links = near_copies.links_beside_centres(stars, classes, near_copies.shingle_sets(docs)).collect()
+    assert [tuple(row) for row in links] == [(2, 3)]

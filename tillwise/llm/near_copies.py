@@ -4,16 +4,16 @@
 2. One hash per shingle assigns it to one of the signature's bins and ranks it there; each bin
    keeps its minimum. Empty bins borrow from a non-empty bin chosen by hashing the bin's number
    (optimal densification), so short texts get full signatures as well.
-3. Groups of bins form bands; texts that agree on a band share a bucket. A bucket yields a star:
-   its members are compared with its centre, never with one another, so a bucket of n texts gives
-   n - 1 candidates.
-4. Candidates are confirmed on their whole shingle sets. Where a star leaves members of a bucket
-   in separate components, the bucket gets another star around a new centre, ``STAR_ROUNDS`` in all.
-   In a large bucket of texts that lie around the threshold a link can remain unfound after them;
-   its documents are then in separate classes.
+3. Groups of bins form bands; texts that agree on a band share a bucket. The texts of a bucket form
+   a star around the smallest id: each is compared with that centre, so a bucket of n texts gives
+   n - 1 candidates. Whole shingle sets confirm them.
+4. A star can hold texts that are similar to one another but not to its centre. Where its members
+   are in several classes after step 3, those outside the largest class are compared with all other
+   members, in blocks of bounded size. Then every two texts that share a bucket are in one class
+   or have been compared.
 
 Bands are long and many rather than short and few: texts that share eight minima are nearly always
-similar enough, so a bucket's centre is linked to its members and little is left to later stars.
+similar enough, so a star's centre is linked to its members and little is left for step 4.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ PERCENT = 80
 BANDS, ROWS = 64, 8
 """A pair at similarity 0.8 shares no band with a probability of (1 - 0.8**8)**64, 0.0008 %."""
 
-STAR_ROUNDS = 3
-"""Stars for each bucket that is still in several components; the first links nearly everything."""
+BLOCK_SHINGLES = 1 << 18
+"""Shingles on either side of a block of comparisons, 2 MB. Larger stars make more blocks."""
 
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -153,39 +153,83 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     name = ["n_shingles", "name_a", "name_b"]
     unique = sketches.filter("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("id"))
     signed = sketches.join(unique, [*name, "id"], "left_semi").dropDuplicates(["id"])
-    members = signed.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members.join(shared.select("bucket"), "bucket", "left_semi").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    wanted = members.select("id").distinct()
+    members = signed.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members.join(centres, "bucket").select("centre", "id", "n_shingles").distinct().write.parquet(f"{folder}/stars")
+    stars = spark.read.parquet(f"{folder}/stars")
+    wanted = stars.select("id").distinct()
     shingle_sets(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    classes, links = None, None
-    for turn in range(STAR_ROUNDS):
-        found = materialize(confirmed_links(star_pairs(members, classes, turn), sets))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = connected_components(links)
+    pairs = stars.filter("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    links = materialize(confirmed_links(pairs, sets))
+    classes = connected_components(links)
+    further = materialize(links_beside_centres(stars, classes, sets))
+    if not further.isEmpty():
+        classes = connected_components(links.union(further))
     return labelled(sketches, unique, classes, id_col)
 
 
-def star_pairs(members: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a < b) of each bucket's centre with its members outside the centre's class."""
-    if classes is None:
-        placed = members.withColumn("component", F.col("id"))
-    else:
-        placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rank = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "id")
-    centres = placed.groupBy("bucket").agg(
-        F.min(F.struct(rank.alias("rank"), F.col("id").alias("centre"), F.col("component").alias("centre_component"))).alias("c"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
+def links_beside_centres(stars: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a star that are in different classes.
+
+    Of two such members at least one is outside the star's largest class. These are the queries;
+    all members are targets. Both are dealt into parts of about ``BLOCK_SHINGLES``, and each part of
+    the queries meets each part of the targets in a group of its own.
+    """
+    placed = stars.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    weights = placed.groupBy("centre", "component").agg(F.sum("n_shingles").alias("weight"))
+    largest = weights.groupBy("centre").agg(
+        F.max(F.struct("weight", "component")).alias("top"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("classes")
     )
-    open_buckets = centres.filter("low != high").select("bucket", "c.centre", "c.centre_component")
-    pairs = placed.join(open_buckets, "bucket").filter("component != centre_component")
-    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    unsettled = largest.filter("classes > 1").select(
+        "centre",
+        F.col("top.component").alias("largest"),
+        F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("target_parts"),
+        F.ceil((F.col("weight") - F.col("top.weight")) / BLOCK_SHINGLES).alias("query_parts"),
+    )
+    rows = placed.join(unsettled, "centre")
+
+    def dealt(side: DataFrame, is_query: bool, own: str, other: str) -> DataFrame:
+        return side.select(
+            "centre", "id", "component", F.lit(is_query).alias("is_query"),
+            F.pmod(F.xxhash64("id"), f"{own}_parts").alias(f"{own}_part"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+        )
+
+    queries = dealt(rows.filter("component != largest"), True, "query", "target")
+    blocks = queries.unionByName(dealt(rows, False, "target", "query")).join(sets, "id")
+    return blocks.groupBy("centre", "query_part", "target_part").applyInArrow(block_links, "a bigint, b bigint").distinct()
+
+
+def block_links(block: pa.Table) -> pa.Table:
+    """Links between the queries and the targets of a block, one for each query and class."""
+    ids, components = block["id"].to_numpy(), block["component"].to_numpy()
+    sets = [np.frombuffer(one.as_buffer(), np.uint64) for one in block["shingles"]]
+    sizes = np.array([len(one) for one in sets])
+    is_query = block["is_query"].to_numpy()
+    targets = np.flatnonzero(~is_query)
+    targets = targets[np.argsort(sizes[targets], kind="stable")]
+    lengths = sizes[targets]
+    ends = np.append(0, np.cumsum(lengths))
+    known, codes = np.unique(np.concatenate([sets[i] for i in targets] or [np.zeros(0, np.uint64)]), return_inverse=True)
+    links = []
+    for query in np.flatnonzero(is_query) if len(targets) else ():
+        size = sizes[query]
+        first = np.searchsorted(100 * lengths, PERCENT * size, "left")  # only sets of a similar size can match
+        last = np.searchsorted(PERCENT * lengths, 100 * size, "right")
+        if first == last:
+            continue
+        at = np.minimum(np.searchsorted(known, sets[query]), len(known) - 1)
+        held = np.zeros(len(known), bool)
+        held[at[known[at] == sets[query]]] = True
+        common = np.add.reduceat(held[codes[ends[first] : ends[last]]], ends[first:last] - ends[first], dtype=np.int64)
+        near = targets[first:last][100 * common >= PERCENT * (size + lengths[first:last] - common)]
+        near = near[components[near] != components[query]]
+        near = near[np.unique(components[near], return_index=True)[1]]
+        links += [(min(ids[query], ids[i]), max(ids[query], ids[i])) for i in near]
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def labelled(sketches: DataFrame, unique: DataFrame, classes: DataFrame | None, id_col: str) -> DataFrame:
