@@ -81,7 +81,7 @@ def test_blocks_find_links_that_stars_miss(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [None, " ".join(words), " ".join(words[30:] + ["x"] * 9), " ".join(words[32:] + ["x"] * 9), "a b c d e"]
     docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
-    stars = spark.createDataFrame([(1, i, 90) for i in (1, 2, 3)] + [(4, 4, 2)], "centre bigint, id bigint, n_shingles bigint")
+    stars = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (4, 4)], "centre bigint, id bigint")
     classes = spark.createDataFrame([], "node bigint, component bigint")
     links = near_copies.links_beside_centres(stars, classes, near_copies.shingle_sets(docs)).collect()
     assert [tuple(row) for row in links] == [(2, 3)]

@@ -101,16 +101,18 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """The whole shingle set of each row of (id, text), as sorted 64-bit hashes in one binary."""
+    """The size and the whole shingle set of each row of (id, text), as sorted 64-bit hashes in one binary."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 sets = distinct_shingles(*shingles_of(words_of(block), SHINGLE_WORDS))
                 ids = batch.column(0).slice(block.first, block.last - block.first)
-                yield pa.RecordBatch.from_arrays([ids, pa.array([one.tobytes() for one in sets], pa.binary())], ["id", "shingles"])
+                sizes = pa.array([len(one) for one in sets], pa.int64())
+                packed_sets = pa.array([one.tobytes() for one in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([ids, sizes, packed_sets], ["id", "n_shingles", "shingles"])
 
-    return docs.mapInArrow(packed, "id bigint, shingles binary")
+    return docs.mapInArrow(packed, "id bigint, n_shingles bigint, shingles binary")
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,16 +155,15 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     name = ["n_shingles", "name_a", "name_b"]
     unique = sketches.filter("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("id"))
     signed = sketches.join(unique, [*name, "id"], "left_semi").dropDuplicates(["id"])
-    members = signed.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    members = signed.select("id", F.explode("bands").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members.join(centres, "bucket").select("centre", "id", "n_shingles").distinct().write.parquet(f"{folder}/stars")
+    members.join(centres, "bucket").select("centre", "id").distinct().write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
     wanted = stars.select("id").distinct()
     shingle_sets(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    pairs = stars.filter("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    links = materialize(confirmed_links(pairs, sets))
+    links = materialize(confirmed_links(similar_in_size(stars, sets), sets))
     classes = connected_components(links)
     further = materialize(links_beside_centres(stars, classes, sets))
     if not further.isEmpty():
@@ -170,13 +171,24 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return labelled(sketches, unique, classes, id_col)
 
 
+def similar_in_size(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of centre and member, without those that their sizes alone rule out."""
+    sizes = sets.select("id", "n_shingles")
+    centres = sizes.select(F.col("id").alias("centre"), F.col("n_shingles").alias("centre_shingles"))
+    sized = stars.filter("id != centre").join(sizes, "id").join(centres, "centre")
+    possible = 100 * F.least("n_shingles", "centre_shingles") >= PERCENT * F.greatest("n_shingles", "centre_shingles")
+    return sized.filter(possible).select(F.col("centre").alias("a"), F.col("id").alias("b"))
+
+
 def links_beside_centres(stars: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between members of a star that are in different classes.
 
     Of two such members at least one is outside the star's largest class. These are the queries;
     all members are targets. Both are dealt into parts of about ``BLOCK_SHINGLES``, and each part of
-    the queries meets each part of the targets in a group of its own.
+    the queries meets each part of the targets in a group of its own. A star that fits into one
+    group sends every set once, for both uses.
     """
+    stars = stars.join(sets.select("id", "n_shingles"), "id")
     placed = stars.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     weights = placed.groupBy("centre", "component").agg(F.sum("n_shingles").alias("weight"))
     largest = weights.groupBy("centre").agg(
@@ -188,17 +200,19 @@ def links_beside_centres(stars: DataFrame, classes: DataFrame, sets: DataFrame)
         F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("target_parts"),
         F.ceil((F.col("weight") - F.col("top.weight")) / BLOCK_SHINGLES).alias("query_parts"),
     )
-    rows = placed.join(unsettled, "centre")
+    rows = placed.join(unsettled, "centre").withColumn("is_query", F.col("component") != F.col("largest"))
 
-    def dealt(side: DataFrame, is_query: bool, own: str, other: str) -> DataFrame:
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.select(
-            "centre", "id", "component", F.lit(is_query).alias("is_query"),
+            "centre", "id", "component", "is_query", "is_target",
             F.pmod(F.xxhash64("id"), f"{own}_parts").alias(f"{own}_part"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
         )
 
-    queries = dealt(rows.filter("component != largest"), True, "query", "target")
-    blocks = queries.unionByName(dealt(rows, False, "target", "query")).join(sets, "id")
+    queries = rows.filter("is_query and target_parts > 1").withColumn("is_target", F.lit(False))
+    targets = rows.withColumns({"is_target": F.lit(True), "is_query": F.expr("is_query and target_parts = 1")})
+    blocks = dealt(queries, "query", "target").unionByName(dealt(targets, "target", "query"))
+    blocks = blocks.join(sets.select("id", "shingles"), "id")
     return blocks.groupBy("centre", "query_part", "target_part").applyInArrow(block_links, "a bigint, b bigint").distinct()
 
 
@@ -207,14 +221,13 @@ def block_links(block: pa.Table) -> pa.Table:
     ids, components = block["id"].to_numpy(), block["component"].to_numpy()
     sets = [np.frombuffer(one.as_buffer(), np.uint64) for one in block["shingles"]]
     sizes = np.array([len(one) for one in sets])
-    is_query = block["is_query"].to_numpy()
-    targets = np.flatnonzero(~is_query)
+    queries, targets = (np.flatnonzero(block[use].to_numpy()) for use in ("is_query", "is_target"))
     targets = targets[np.argsort(sizes[targets], kind="stable")]
     lengths = sizes[targets]
     ends = np.append(0, np.cumsum(lengths))
     known, codes = np.unique(np.concatenate([sets[i] for i in targets] or [np.zeros(0, np.uint64)]), return_inverse=True)
     links = []
-    for query in np.flatnonzero(is_query) if len(targets) else ():
+    for query in queries if len(targets) else ():
         size = sizes[query]
         first = np.searchsorted(100 * lengths, PERCENT * size, "left")  # only sets of a similar size can match
         last = np.searchsorted(PERCENT * lengths, 100 * size, "right")
