@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import near_copies
 from tillwise.llm.exact_copies import mark_exact_copies, without_exact_copies
-from tillwise.llm.near_copies import near_copy_classes
+from tillwise.llm.near_copies import near_copy_classes, without_near_copies
 
 SCHEMA = "doc_id bigint, text string, id string, component_id string"
 
@@ -56,7 +56,7 @@ def test_near_copies_match_brute_force(spark):
     changed = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in (5, 20, 40, 59)]
     chain = [" ".join(base[k : k + 45]) for k in (0, 4, 8, 12, 16)]  # neighbours are similar, ends are not
     texts = [" ".join(base), *changed, *chain, "One two", "one  TWO", "one two three", None, "", " \n", " ".join(base).upper(), "wörter " * 3000]
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(documents(spark, texts)).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(documents(spark, texts), shingle_words=4).collect()}
     assert [found[i] for i in range(len(texts))] == brute_classes(texts)
 
 
@@ -72,7 +72,7 @@ def test_texts_similar_to_one_another_but_not_to_their_centre_are_linked(spark,
         words[draw.randrange(90)] = f"new{draw.randrange(1000)}"
         texts.append(" ".join(words))
     draw.shuffle(texts)
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(documents(spark, texts)).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(documents(spark, texts), shingle_words=4).collect()}
     assert [found[i] for i in range(len(texts))] == brute_classes(texts)
 
 
@@ -83,5 +83,14 @@ def test_blocks_find_links_that_stars_miss(spark):
     docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
     stars = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (4, 4)], "centre bigint, id bigint")
     classes = spark.createDataFrame([], "node bigint, component bigint")
-    links = near_copies.links_beside_centres(stars, classes, near_copies.shingle_sets(docs)).collect()
+    links = near_copies.links_beside_centres(stars, classes, near_copies.shingle_sets(docs, 4)).collect()
     assert [tuple(row) for row in links] == [(2, 3)]
+
+
+def test_near_copies_are_dropped_by_shingles_of_five_words(spark):
+    """Four scattered changes leave a similarity of 0.815 on four words, but 0.773 on five."""
+    words = [f"w{i}" for i in range(160)]
+    changed = [f"new{i}" if i in (20, 60, 100, 140) else word for i, word in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(changed), " ".join([*words, "end"])])
+    assert sorted(r["doc_id"] for r in without_near_copies(docs).collect()) == [0, 1]
+    assert {r["component_id"] for r in near_copy_classes(docs, shingle_words=4).collect()} == {0}

@@ -29,7 +29,9 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.texts import mixed, shingles_of, text_blocks, words_of
 from tillwise.sources.warehouse import Warehouse, materialize, new_run_id
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
+"""Words of a shingle unless a caller asks for another length."""
+
 PERCENT = 80
 BANDS, ROWS = 64, 8
 """A pair at similarity 0.8 shares no band with a probability of (1 - 0.8**8)**64, 0.0008 %."""
@@ -67,13 +69,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return dense
 
 
-def sketch_texts(docs: DataFrame) -> DataFrame:
+def sketch_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """For each row of (id, text): shingle count, a 128-bit name of its shingle set, band keys."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                sets = distinct_shingles(*shingles_of(words_of(block), SHINGLE_WORDS))
+                sets = distinct_shingles(*shingles_of(words_of(block), shingle_words))
                 counts = np.array([len(one) for one in sets], np.int64)
                 filled = np.flatnonzero(counts)
                 names, keys = np.zeros((2, len(sets)), np.uint64), np.zeros((len(sets), BANDS), np.uint64)
@@ -100,13 +102,13 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketched, "id bigint, n_shingles bigint, name_a bigint, name_b bigint, bands array<bigint>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The size and the whole shingle set of each row of (id, text), as sorted 64-bit hashes in one binary."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                sets = distinct_shingles(*shingles_of(words_of(block), SHINGLE_WORDS))
+                sets = distinct_shingles(*shingles_of(words_of(block), shingle_words))
                 ids = batch.column(0).slice(block.first, block.last - block.first)
                 sizes = pa.array([len(one) for one in sets], pa.int64())
                 packed_sets = pa.array([one.tobytes() for one in sets], pa.binary())
@@ -137,12 +139,14 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(confirmed, "a bigint, b bigint")
 
 
-def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copy_classes(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The class of near copies of every document.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. Two texts are linked
-    when their sets of four-word shingles have a Jaccard similarity of at least 0.8; classes are
-    the connected components. Returns per input row: the id, ``n_shingles``, ``component_id`` (the
+    when their sets of shingles of ``shingle_words`` words have a Jaccard similarity of at least
+    0.8; classes are the connected components. Returns per input row: the id, ``n_shingles``, ``component_id`` (the
     smallest id of its class) and ``kept`` (whether it is that document). Null texts and texts
     without words have no shingles and are classes of their own. Rows that repeat an id count as
     one document. Ids must be integers; other columns are not read.
@@ -150,7 +154,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     folder = Warehouse.of(spark).path("near-copies", new_run_id())
-    sketch_texts(texts).write.parquet(f"{folder}/sketches")
+    sketch_texts(texts, shingle_words).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     name = ["n_shingles", "name_a", "name_b"]
     unique = sketches.filter("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("id"))
@@ -160,7 +164,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members.join(centres, "bucket").select("centre", "id").distinct().write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
     wanted = stars.select("id").distinct()
-    shingle_sets(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])).write.parquet(f"{folder}/sets")
+    shingle_sets(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), shingle_words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     links = materialize(confirmed_links(similar_in_size(stars, sets), sets))
@@ -265,5 +269,5 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def near_copy_report(spark: SparkSession, source: str) -> DataFrame:
-    """Every document with its class of near copies."""
-    return near_copy_classes(spark.read.parquet(f"{source}/documents.parquet"))
+    """Every document with its class of near copies, compared by shingles of four words."""
+    return near_copy_classes(spark.read.parquet(f"{source}/documents.parquet"), shingle_words=4)
