@@ -94,3 +94,14 @@ def test_near_copies_are_dropped_by_shingles_of_five_words(spark):
     docs = documents(spark, [" ".join(words), " ".join(changed), " ".join([*words, "end"])])
     assert sorted(r["doc_id"] for r in without_near_copies(docs).collect()) == [0, 1]
     assert {r["component_id"] for r in near_copy_classes(docs, shingle_words=4).collect()} == {0}
+
+
+def test_rows_that_repeat_ids_are_dropped_one_by_one(spark):
+    """Each text stays once, whatever other rows its id has."""
+    words = [f"w{i}" for i in range(60)]
+    near = [" ".join(words), " ".join([*words, "end"]), "another text"]
+    schema = "doc_id bigint, text string"
+    docs = spark.createDataFrame([(5, "A"), (7, "A"), (5, "B"), (9, "C"), (9, "C"), (None, "D"), (None, "D")], schema)
+    assert sorted(r["text"] + str(r["doc_id"]) for r in without_exact_copies(docs).collect()) == ["A7", "B5", "C9", "DNone"]
+    docs = spark.createDataFrame([(7, near[1]), (5, near[0]), (7, near[2]), (9, "C"), (9, "C")], schema)
+    assert sorted((r["doc_id"], r["text"]) for r in without_near_copies(docs).collect()) == [(5, near[0]), (7, near[2]), (9, "C")]

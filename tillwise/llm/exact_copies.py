@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.ranks import with_row_numbers
+
 QUOTIENT_BITS = 11
 """The filter has 2**11 slot ranges; each is merged by one group, so a group holds 1/2048 of the
 fingerprints whatever their text repeats (a repeated text is a count, not more entries)."""
@@ -90,10 +92,14 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, all columns unchanged."""
-    marks = mark_exact_copies(docs, id_col, text_col)
-    dropped = marks.filter(~F.col("kept")).select(F.col(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    """``docs`` with one row for each distinct text, all columns unchanged.
+
+    Of equal texts a row with the largest id stays. Ids may repeat, with the same or another text.
+    """
+    rows = with_row_numbers(docs, "_row")
+    marks = mark_exact_copies(rows.select(F.struct(id_col, "_row").alias("_key"), text_col), "_key", text_col)
+    dropped = marks.filter(~F.col("kept")).select("_key._row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def exact_copy_report(spark: SparkSession, source: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
+from tillwise.llm.ranks import with_row_numbers
 from tillwise.llm.texts import mixed, shingles_of, text_blocks, words_of
 from tillwise.sources.warehouse import Warehouse, materialize, new_run_id
 
@@ -263,9 +264,16 @@ def labelled(sketches: DataFrame, unique: DataFrame, classes: DataFrame | None,
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near copies, all columns unchanged."""
-    dropped = near_copy_classes(docs, id_col, text_col).filter(~F.col("kept")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    """``docs`` with one row of each class of near copies, all columns unchanged.
+
+    A row with the smallest id of its class stays. Ids may repeat, with the same or another text.
+    """
+    rows = with_row_numbers(docs, "_row")
+    classes = materialize(near_copy_classes(rows, "_row", text_col).select("_row", "component_id"))
+    members = classes.join(rows.select("_row", F.col(id_col).alias("_id")), "_row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
+    dropped = classes.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def near_copy_report(spark: SparkSession, source: str) -> DataFrame:

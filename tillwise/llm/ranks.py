@@ -1,13 +1,25 @@
-"""Numbering rows within a few large groups without gathering a group in one task."""
+"""Numbering rows, of a whole table or within a few large groups, without gathering them in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.warehouse import Warehouse, new_run_id
+
 SLICES = 512
 
 
+def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a number of its own for each row in ``name``, unique but not gapless.
+
+    The table is written with its numbers, so every later read of a row finds the same number.
+    """
+    path = Warehouse.of(rows.sparkSession).path("numbered-rows", new_run_id())
+    rows.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def number_within(rows: DataFrame, group: str, order: str, name: str, slices: int = SLICES) -> DataFrame:
     """Add ``name``: gapless numbers from 0 within each value of ``group``.
 
