@@ -19,6 +19,13 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert shards.propagate_shards(docs.filter("false"), 7).count() == 0
 
 
+def test_pairs_stay_together_where_no_document_is_unlinked(spark):
+    docs = spark.range(2400).selectExpr("id", "id % 1200 as link")
+    found = shards.propagate_shards(docs, 24).toPandas()
+    assert set(found.groupby("shard")["slot"].nunique()) == {100}
+    assert (found.groupby("link")["shard"].nunique() == 1).mean() > 0.98
+
+
 def test_neighbours_of_odd_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [row.tolist() for row in draw.normal(size=(60, 8))]

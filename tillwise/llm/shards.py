@@ -1,84 +1,94 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Every document starts in a shard that a hash chooses, with row counts at most one apart. Documents
-are linked when they belong to the same group (for example, have equal texts). In each round a
-document looks at the shards of its neighbours and wants to move to the one that holds most of
-them. A move into a shard needs a free place there: the quota is the number of unlinked documents
-that can leave it, and these take the places that the movers left. Moves are therefore exchanges,
-and every shard keeps its size while fewer links are cut.
-
-Neighbours are counted per (group, shard) rather than by pairs of documents, and a group larger
-than a part of a shard is handled as several groups, since no single shard could hold it.
+Every document starts with the label of a shard that a hash chooses. Documents are linked when they
+belong to the same group (for example, have equal texts), so all members of a group see the same
+neighbours and agree on one label: the one that most of them have. A shard accepts groups while it
+has places for all their members. Groups that it refuses take the labels of shards with places left.
+Unlinked documents fill the places that remain, so every shard gets its exact size.
+
+Groups that take much of a shard go first, the largest ahead, each to the shard that it fills best.
+Only a group that fits into no shard is divided, into as few parts as the free places allow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.ranks import number_within
 from tillwise.sources.warehouse import materialize
 
-ROUNDS = 4
 PARTS_OF_A_SHARD = 8
+"""Groups above this part of a shard are placed one by one; there are at most this many a shard."""
 
 
-def propagate_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def propagate_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Shard and slot of every row of (id, link): id, ``link``, ``shard``, ``slot``.
 
-    Rows with equal ``link`` are linked. Row counts of shards are at most one apart, slots are
-    gapless from 0 in each shard. Ids must be unique. An empty table gives an empty result.
+    Rows with equal ``link`` are linked; a null links nothing. Row counts of shards are at most one
+    apart, slots are gapless from 0 in each shard. Ids must be unique. An empty table gives an empty
+    result.
     """
     total = docs.count()
-    most = max(total // shards // PARTS_OF_A_SHARD, 1)
-    sizes = docs.groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / most))
-    group = F.when(F.col("n") > 1, F.xxhash64("link", part))
-    numbered = number_within(docs.join(sizes, "link", "left").withColumn("all", F.lit(0)), "all", "id", "nth", slices=8192)
-    placed = materialize(numbered.select("id", "link", group.alias("group"), F.pmod("nth", F.lit(shards)).cast("int").alias("shard")))
-    for _ in range(rounds):
-        moved = exchange(placed)
-        if moved is None:
-            break
-        placed = moved
-    return number_within(placed.select("id", "link", "shard"), "shard", "id", "slot")
-
-
-def exchange(placed: DataFrame) -> DataFrame | None:
-    """One round: linked documents move towards their neighbours, unlinked ones make room.
-
-    None if no document can move.
-    """
-    counts = placed.filter("group is not null").groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
-    most = F.max(F.struct("n", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("wanted")))
-    # A document moves from its shard to the wanted one (linked), or can make room in its own.
-    linked = placed.filter("group is not null").join(counts.groupBy("group").agg(most.alias("m")).select("group", "m.wanted"), "group")
-    linked = linked.withColumn("wanted", F.when(F.col("wanted") != F.col("shard"), F.col("wanted")))
-    unlinked = placed.filter("group is null").withColumn("wanted", F.lit(None).cast("int"))
-    state = materialize(linked.unionByName(unlinked))
-    movers = state.filter("wanted is not null").groupBy("shard", "wanted").agg(F.count(F.lit(1)).alias("n"))
-    room = state.filter("group is null").groupBy("shard").agg(F.count(F.lit(1)).alias("room")).withColumnRenamed("shard", "wanted")
-    # Places in each wanted shard, handed to the shards that movers come from: at most shards**2 rows.
-    order = Window.partitionBy("wanted").orderBy("shard")
-    quota = (
-        movers.join(room, "wanted")
-        .withColumn("stop", F.sum("n").over(order))
-        .withColumn("begin", F.least(F.col("stop") - F.col("n"), "room"))
-        .withColumn("end", F.least("stop", "room"))
-        .filter("end > begin")
-        .select("shard", "wanted", "begin", "end")
-    )
-    quota = materialize(quota)
-    if quota.isEmpty():
-        return None
-    role = F.when(F.col("wanted").isNotNull(), F.col("shard") * 100003 + F.col("wanted")).when(F.col("group").isNull(), -1 - F.col("shard"))
-    numbered = number_within(state.withColumn("role", F.coalesce(role, F.lit(-(2**40)))), "role", "id", "nth")
-    allowed = quota.select("shard", "wanted", (F.col("end") - F.col("begin")).alias("allowed"))
-    leaving = quota.groupBy(F.col("wanted").alias("shard")).agg(F.collect_list(F.struct("begin", "end", F.col("shard").alias("to"))).alias("places"))
-    taken = F.filter("places", lambda p: (F.col("nth") >= p["begin"]) & (F.col("nth") < p["end"]))
-    target = F.when(F.col("nth") < F.col("allowed"), F.col("wanted")).when(F.col("group").isNull() & (F.size(taken) > 0), F.get(taken, F.lit(0))["to"])
-    joined = numbered.join(F.broadcast(allowed), ["shard", "wanted"], "left").join(F.broadcast(leaving), "shard", "left")
-    return materialize(joined.select("id", "link", "group", F.coalesce(target, "shard").cast("int").alias("shard")))
+    room = [total // shards + (shard < total % shards) for shard in range(shards)]
+    groups = materialize(agreed_labels(docs, shards))
+    is_large = F.col("n") > total // shards // PARTS_OF_A_SHARD
+    parts = place_singly(groups.filter(is_large).collect(), room)
+
+    asked = materialize(number_within(groups.filter(~is_large), "label", "link", "first", size="n"))
+    accepted = F.col("first") + F.col("n") <= F.get(F.lit(room), F.col("label"))
+    for label, n in asked.filter(accepted).groupBy("label").agg(F.sum("n")).collect():
+        room[label] -= n
+    refused = in_free_places(asked.filter(~accepted).select("link", "n", "tie", "label"), "link", room, size="n")
+    refused = materialize(refused)
+    for shard, n in refused.filter("fits").groupBy("shard").agg(F.sum("n")).collect():
+        room[shard] -= n
+    parts += place_singly(refused.filter("not fits").collect(), room)  # at most one at each border of two shards
+    whole = asked.filter(accepted).select("link", F.col("label").alias("shard")).union(refused.filter("fits").select("link", "shard"))
+
+    link = docs.schema["link"].dataType.simpleString()
+    singly = F.broadcast(docs.sparkSession.createDataFrame(parts, f"link {link}, begin bigint, end bigint, shard int"))
+    members = number_within(docs.join(singly, "link", "left_semi"), "link", "id", "nth")
+    members = members.join(singly, "link").filter("nth >= begin and nth < end").select("id", "link", "shard")
+    others = materialize(docs.join(singly, "link", "left_anti").join(whole, "link", "left").select("id", "link", "shard"))
+    unlinked = in_free_places(others.filter("shard is null").drop("shard"), "id", room).select("id", "link", "shard")
+    placed = materialize(members.union(others.filter("shard is not null")).union(unlinked))
+    return number_within(placed, "shard", "id", "slot")
+
+
+def agreed_labels(docs: DataFrame, shards: int) -> DataFrame:
+    """For each group of two or more: ``link``, members ``n``, ``tie`` and the ``label`` most of them start with."""
+    start = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("label")
+    counts = docs.filter("link is not null").groupBy("link", start).agg(F.count(F.lit(1)).alias("n"))
+    most = F.max(F.struct("n", F.xxhash64("link", "label").alias("tie"), "label")).alias("most")
+    return counts.groupBy("link").agg(F.sum("n").alias("n"), most).filter("n > 1").select("link", "n", "most.tie", "most.label")
+
+
+def place_singly(groups: list[Row], room: list[int]) -> list[tuple]:
+    """Parts (link, begin, end, shard) of the members of each group; their places leave ``room``."""
+    parts = []
+    for group in sorted(groups, key=lambda g: (-g["n"], g["tie"])):
+        begin = 0
+        while begin < group["n"]:
+            left = group["n"] - begin
+            fitting = [shard for shard, free in enumerate(room) if free >= left] or [max(range(len(room)), key=room.__getitem__)]
+            shard = min(fitting, key=lambda s: (room[s], s != group["label"]))
+            taken = min(left, room[shard])
+            parts.append((group["link"], begin, begin + taken, shard))
+            room[shard] -= taken
+            begin += taken
+    return parts
+
+
+def in_free_places(rows: DataFrame, order: str, room: list[int], size: str | None = None) -> DataFrame:
+    """Line up ``rows`` along the free places of all shards: ``shard``, and whether the row ``fits`` there."""
+    ends: Column = F.lit(list(accumulate(room)))
+    lined = number_within(rows.withColumn("all", F.lit(0)), "all", order, "first", slices=8192, size=size)
+    lined = lined.withColumn("shard", F.size(F.filter(ends, lambda end: end <= F.col("first"))))
+    last = F.col("first") + (F.lit(1) if size is None else F.col(size))
+    return lined.withColumn("fits", last <= F.get(ends, F.col("shard")))
 
 
 def document_shards(spark: SparkSession, source: str, shards: int = 24) -> DataFrame:
