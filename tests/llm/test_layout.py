@@ -26,6 +26,17 @@ def test_pairs_stay_together_where_no_document_is_unlinked(spark):
     assert (found.groupby("link")["shard"].nunique() == 1).mean() > 0.98
 
 
+def test_groups_up_to_a_whole_shard_are_not_divided(spark):
+    links = [0] * 250 + [1] * 100 + [2] * 99 + [3] * 60 + [4] * 40 + [5] * 13 + list(range(10, 448))
+    docs = spark.createDataFrame(list(enumerate(links)), "id bigint, link bigint")
+    found = shards.propagate_shards(docs, 10).toPandas()
+    assert set(found.groupby("shard")["slot"].nunique()) == {100}
+    assert found.groupby("link")["shard"].nunique()[:6].tolist() == [3, 1, 1, 1, 1, 1]
+    assert sorted(found[found["link"] == 0].groupby("shard").size()) == [50, 100, 100]
+    few = shards.propagate_shards(spark.range(50).selectExpr("id", "if(id < 20, id % 10, id) as link"), 24).toPandas()
+    assert (few[few["link"] < 10].groupby("link")["shard"].nunique() == 1).all()
+
+
 def test_neighbours_of_odd_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [row.tolist() for row in draw.normal(size=(60, 8))]
