@@ -77,3 +77,14 @@ def test_template_of_a_host(spark):
     assert [found[i]["text"] for i in range(6)] == [f"Text {i}" for i in range(6)]
     assert found[6]["text"] == "Slogan\nText 6"  # one page shows no template
     assert found[7]["text"] == found[8]["text"] == "" and found[9]["n_chars"] == len(found[9]["text"]) == 29
+
+
+def test_names_that_only_contain_a_mark_are_no_marks():
+    def text(page):
+        return [block.text for block in page_text.main_blocks(page_text.page_blocks(page)[0])]
+
+    article = "<article><h2 id='navigation'>A</h2><section id='related-work'>B</section><div class='x comments'>C</div></article>"
+    for wrapper in ("class='site has-sidebar'", "id='page' class='no-comments'", "class='sidebar'", "data-id='ad'"):
+        assert text(f"<body><div {wrapper}>{article}</div></body>") == ["A", "B"]
+    assert text(f"<body><div class='sidebar'><article>Teaser</article></div>{article}</body>") == ["A", "B"]
+    assert text("<body><div class='has-sidebar'>D</div><div class='sidebar'>E</div></body>") == ["D"]

@@ -31,8 +31,8 @@ LEAST_CLASS = 3
 HOST_PARTS = 64
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^<>"'])*)>|<[!?][^>]*>|[^<]+|<""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?<![\w:-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HEADING = re.compile(r"h[1-6]")
 
 RAW = {"script", "style", "textarea", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -57,13 +57,29 @@ class Block:
     slot: str
     text: str
     aside: bool
+    """Inside navigation, a notice or the like; within an article, only what the article holds counts."""
     article: bool
+    wrapped: bool
+    """In an article that stands as a whole inside navigation, a notice or the like."""
+
+
+def is_aside(name: str, attributes: str) -> bool:
+    """Whether a tag, or a whole class, id or role of it, names something beside the main text.
+
+    The id of a heading is an anchor made from its words and says nothing about its use.
+    """
+    if name in ASIDE_TAGS:
+        return True
+    if name in ("html", "body", *ARTICLE_TAGS):
+        return False
+    found = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)]
+    return any(not ASIDE_NAMES.isdisjoint(value.split()) for kind, value in found if kind != "id" or not _HEADING.fullmatch(name))
 
 
 def page_blocks(page: str) -> tuple[list[Block], Counter]:
     """The text blocks of a page in order, and how often each tag occurs in each place."""
     blocks, tags, pieces = [], Counter(), []
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, slot, aside, article
+    open_tags: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]  # name, slot, aside, article, wrapped
 
     def end_block() -> None:
         text = " ".join(markup.unescape("".join(pieces)).split())
@@ -100,17 +116,24 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
         end_block()
         while open_tags[-1][0] in CLOSED_BY_BLOCK or (name in ("li", "td", "tr", "dd", "dt", "option") and open_tags[-1][0] == name):
             open_tags.pop()
-        _, slot, aside, article = open_tags[-1]
+        _, slot, aside, article, wrapped = open_tags[-1]
         slot = f"{slot}/{name}"
         tags[slot] += 1
         if name not in VOID:
-            named = {word for found in _NAMES.findall(attributes) for word in _WORD.findall("".join(found).lower())}
-            marked = name in ASIDE_TAGS or (name not in ("html", "body", *ARTICLE_TAGS) and not named.isdisjoint(ASIDE_NAMES))
-            open_tags.append((name, slot, aside or marked, article or name in ARTICLE_TAGS))
+            if name in ARTICLE_TAGS and not article:
+                aside, article, wrapped = False, True, aside
+            open_tags.append((name, slot, aside or is_aside(name, attributes), article, wrapped))
     end_block()
     return blocks, tags
 
 
+def main_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the page's article, or all that are not aside where it has none."""
+    article = [block for block in blocks if block.article and not block.aside]
+    # An article in a side bar is a teaser, unless the page has no other: then its wrapper is only named so.
+    return [block for block in article if not block.wrapped] or article or [block for block in blocks if not block.aside]
+
+
 def _token(kind: str, slot: str, text: str = "") -> int:
     return xxhash.xxh3_64_intdigest(f"{kind}\n{slot}\n{text}") - (1 << 63)
 
@@ -162,7 +185,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             for html, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 blocks, fixed = page_blocks(html)[0], set(fixed or ())
                 marked = any(block.article and not block.aside for block in blocks)
-                slots = [b for b in blocks if not b.aside and (b.article if marked else _token("text", b.slot, b.text) not in fixed)]
+                slots = [b for b in main_blocks(blocks) if marked or _token("text", b.slot, b.text) not in fixed]
                 texts.append("\n".join(block.text for block in slots))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(text) for text in texts], pa.int64())],
