@@ -79,6 +79,15 @@ def test_template_of_a_host(spark):
     assert found[7]["text"] == found[8]["text"] == "" and found[9]["n_chars"] == len(found[9]["text"]) == 29
 
 
+def test_texts_that_a_host_repeats_inside_articles_are_template(spark):
+    page = "<html><body><article><h1>Title {0}</h1><p>Text {0}</p><p>Write a reply</p></article></body></html>"
+    pages = [(i, f"http://h.example/{i}", page.format(i)) for i in range(12)]
+    pages += [(20 + i, "http://copies.example/", page.format(0)) for i in range(6)]  # copies of one page show no template
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert [found[i] for i in range(12)] == [f"Title {i}\nText {i}" for i in range(12)]
+    assert {found[20 + i] for i in range(6)} == {"Title 0\nText 0\nWrite a reply"}
+
+
 def test_names_that_only_contain_a_mark_are_no_marks():
     def text(page):
         return [block.text for block in page_text.main_blocks(page_text.page_blocks(page)[0])]

@@ -3,9 +3,9 @@
 A host fills one template with different content. Tokens of the template (tags in their place, and
 fixed texts such as a slogan) occur equally often in the same pages, so they share an occurrence
 vector. Spark groups the tokens of each host by that vector; large classes that occur in most pages
-and whose tags nest inside one another form the template. What is not template fills its slots. The
-main text is what fills the slots of the article, or of everything but navigation, notices and the
-like where a page marks no article.
+form the template. A token is known by its place among the tags, so classes nest as the tags do. What
+is not template fills its slots, inside articles as well. The main text is what fills the slots of the
+article, or of everything but navigation, notices and the like where a page marks no article.
 """
 
 from __future__ import annotations
@@ -142,30 +142,35 @@ def occurrence_classes(pages: DataFrame) -> DataFrame:
     """Template texts of each host of (id, host, html): ``host`` and ``fixed``, their token numbers.
 
     A class is the set of a host's tokens with one occurrence vector: in which pages, how often.
+    Copies of one page show no template. Each page therefore sets one of 64 bits by its content, and
+    a token must reach most of the bits of its host as well as most of its pages.
     """
+    pages = pages.withColumn("bits", F.expr("shiftleft(1L, cast(pmod(xxhash64(html), 64) as int))"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for page, host, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for page, host, html, bits in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 blocks, tags = page_blocks(html)
-                texts = Counter((block.slot, block.text) for block in blocks if not block.article)
-                rows += [(page, host, _token("tag", slot), _token("tag", slot.rpartition("/")[0]), False, n) for slot, n in tags.items()]
-                rows += [(page, host, _token("text", *key), _token("tag", key[0]), True, n) for key, n in texts.items()]
-            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+                texts = Counter((block.slot, block.text) for block in blocks)
+                rows += [(page, host, _token("tag", slot), False, n, bits) for slot, n in tags.items()]
+                rows += [(page, host, _token("text", *key), True, n, bits) for key, n in texts.items()]
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
             columns = list(zip(*rows)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "host", "token", "parent", "fixed", "n"])
-
-    found = pages.mapInArrow(tokens, "id bigint, host string, token bigint, parent bigint, fixed boolean, n bigint")
-    vectors = found.groupBy("host", "token", "parent", "fixed").agg(F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("id", "n")).alias("vector"))
-    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("of")).filter(F.col("of") >= LEAST_PAGES)
-    frequent = vectors.join(hosts, "host").filter(F.col("pages") >= LEAST_SHARE * F.col("of"))
-    classes = frequent.groupBy("host", "pages", "vector").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= LEAST_CLASS)
-    template = frequent.join(classes, ["host", "pages", "vector"], "left_semi")
-    # A fixed text belongs to the template only where the tag around it is in most pages as well.
-    frame = frequent.filter("not fixed").select("host", F.col("token").alias("parent"))
-    nested = template.filter("fixed").join(frame, ["host", "parent"], "left_semi")
-    return nested.groupBy("host").agg(F.collect_set("token").alias("fixed"))  # no more than one page holds
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "host", "token", "fixed", "n", "bits"])
+
+    found = pages.mapInArrow(tokens, "id bigint, host string, token bigint, fixed boolean, n bigint, bits bigint")
+    vectors = found.groupBy("host", "token", "fixed").agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("id", "n")).alias("vector"), F.bit_count(F.bit_or("bits")).alias("spread")
+    )
+    # No host needs fewer pages than this, so texts of single pages never meet in the task of their host.
+    vectors = vectors.filter(F.least("pages", "spread") >= LEAST_SHARE * LEAST_PAGES)
+    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("of"), F.bit_count(F.bit_or("bits")).alias("of_spread"))
+    hosts = hosts.filter(F.least("of", "of_spread") >= LEAST_PAGES)
+    frequent = vectors.join(hosts, "host").filter((F.col("pages") >= LEAST_SHARE * F.col("of")) & (F.col("spread") >= LEAST_SHARE * F.col("of_spread")))
+    classes = frequent.groupBy("host", "pages", "vector").agg(F.count(F.lit(1)).alias("size"), F.collect_set(F.when(F.col("fixed"), F.col("token"))).alias("texts"))
+    valid = classes.filter(F.col("size") >= LEAST_CLASS)
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))  # no more than one page holds
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -184,8 +189,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             texts = []
             for html, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 blocks, fixed = page_blocks(html)[0], set(fixed or ())
-                marked = any(block.article and not block.aside for block in blocks)
-                slots = [b for b in main_blocks(blocks) if marked or _token("text", b.slot, b.text) not in fixed]
+                slots = [b for b in main_blocks(blocks) if not fixed or _token("text", b.slot, b.text) not in fixed]
                 texts.append("\n".join(block.text for block in slots))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(text) for text in texts], pa.int64())],
