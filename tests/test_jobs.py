@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
+import uuid
 from decimal import Decimal as D
 
 import fixtures as fx
@@ -22,7 +24,7 @@ from tillwise.sources.warehouse import Warehouse
 
 @pytest.fixture()
 def warehouse(spark):
-    return Warehouse.of(spark, root=tempfile.mkdtemp(prefix="tillwise-wh-"), database=f"tw_{os.getpid()}_{id(object())}")
+    return Warehouse.of(spark, root=tempfile.mkdtemp(prefix="tillwise-wh-"), database=f"tw_{uuid.uuid4().hex}")
 
 
 def raw_folder(spark, tmp_path, **tables):
@@ -142,6 +144,30 @@ def test_quarantine_keeps_every_row_somewhere(spark, tmp_path, warehouse, odd_di
     assert all(r[c] == 0 for r in report for c in ("null_rows", "duplicate_keys", "orphan_rows", "domain_rows"))
 
 
+def test_stages_work_from_stored_tables_alone(spark, tmp_path, warehouse, odd_dir):
+    with pytest.raises(LookupError):
+        refresh.mart_of_loaded_tables(spark, warehouse)
+    with pytest.raises(LookupError):
+        refresh.publish_stored_mart(spark, warehouse)
+    landing = tmp_path / "landing"
+    shutil.copytree(odd_dir, landing)
+    refresh.load_with_quarantine(spark, str(landing), warehouse)
+    landing.rename(tmp_path / "gone")
+    for _ in range(2):
+        refresh.mart_of_loaded_tables(spark, warehouse)
+        mart = refresh.publish_stored_mart(spark, warehouse)
+        assert_same(mart, mart_sql.KEPT_STORE_PERFORMANCE_SQL, odd_dir, ordered=True)
+
+
+def test_mart_of_tables_loaded_from_exports(spark, tmp_path, warehouse):
+    model = fx.model(spark)
+    for name in MODEL_TABLES:
+        model.table(name).write.csv(str(tmp_path / f"{name}.csv"), header=True)
+    assert refresh.load_tables(spark, refresh.csv_tables(spark, str(tmp_path)), warehouse).passed
+    mart = refresh.mart_of_loaded_tables(spark, warehouse)
+    assert [tuple(r) for r in mart.collect()] == sorted(fx.EXPECTED_MART.values())
+
+
 def test_refresh_from_csv_publishes_the_mart(spark, tmp_path, warehouse):
     # Made-up exports for the test: own headings for stores, two files with different column order.
     model = fx.model(spark)
@@ -185,6 +211,29 @@ def test_bucketed_facts_join_without_exchange(spark, tmp_path, warehouse):
     assert "Exchange" not in plan
 
 
+def test_bucketed_tables_stay_readable_wherever_a_run_stops(spark, tmp_path, warehouse, monkeypatch):
+    frame = lambda rows: spark.createDataFrame(rows, "k int, v int")
+    specs = lambda rows: [layout.BucketSpec(name, frame(rows), "k") for name in ("one", "two")]
+    names = layout.write_bucketed(specs([(1, 1)]), warehouse, 2)
+    real = type(spark).sql
+    for allowed in range(4):
+        steps = iter(range(allowed))
+
+        def stopping(self, text, *args, **kwargs):
+            if next(steps, None) is None:
+                raise KeyboardInterrupt
+            return real(self, text, *args, **kwargs)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(type(spark), "sql", stopping)
+            try:
+                layout.write_bucketed(specs([(1, 1), (2, allowed)]), warehouse, 3)
+            except KeyboardInterrupt:
+                pass
+        counts = [spark.table(table).count() for table in names.values()]
+        assert counts == {0: [1, 1], 1: [1, 1], 2: [2, 1], 3: [2, 2]}[allowed]
+
+
 def _write_csv(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as handle:
@@ -253,7 +302,20 @@ def test_command_line_exit_codes(spark, tmp_path):
     clean = golden_raw(spark, tmp_path / "clean")
     assert main(["all", "--source", clean]) == 0
     assert main(["publish"]) == 0
+    assert main(["load", "--source", clean, "--quarantine"]) == main(["mart"]) == main(["publish"]) == 0
     assert main(["all", "--source", clean, "--quarantine"]) == 0
     unknown = [("B6", 1, "T7", fx.D1, "A", D("5.00"), 1, T0)]
     dirty = golden_raw(spark, tmp_path / "dirty", extra_lines=unknown)
     assert main(["mart", "--source", dirty]) == 1
+
+
+def test_table_options_reach_the_database(spark, tmp_path):
+    from tillwise import __main__ as command
+
+    options = ["publish", "--jdbc-url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "--jdbc-driver", "org.apache.derby.jdbc.EmbeddedDriver"]
+    target = command._database(command._arguments([*options, "--jdbc-create-options", "SORTED BY plant"]))
+    mart = M.store_performance_from_model(fx.model(spark))
+    # This database knows no table options, so it names the ones it was given in its complaint.
+    with pytest.raises(Exception, match="SORTED"):
+        serving.publish_jdbc(mart, target)
+    assert serving.publish_jdbc(mart, command._database(command._arguments(options))).count() == len(fx.EXPECTED_MART)

@@ -3,12 +3,18 @@
     spark-submit --py-files tillwise.zip -m tillwise all --source /landing/today
     python -m tillwise all --source /landing/today --quarantine
     python -m tillwise all --csv /exports/today --headings headings.json
+
+Each stage can also be scheduled by itself and works from what the one before it stored:
+
+    python -m tillwise load --source /landing/today --quarantine
+    python -m tillwise mart
     python -m tillwise publish --jdbc-url jdbc:postgresql://host/db --jdbc-table store_mart
 
-Stages: ``load`` (model tables with constraint checks), ``mart`` (gated store mart), ``publish``
-(the stored mart to the serving table) and ``all`` (the three in order, stopping at the first
-failure). Output lands under ``<spark.checkpoint.dir>/tillwise``; the session must name that folder
-on a cluster. A database user and password are read from JDBC_USER and JDBC_PASSWORD.
+Stages: ``load`` (model tables with constraint checks), ``mart`` (gated store mart, of the loaded
+tables or with --source of the raw ones), ``publish`` (the stored mart to the serving table) and
+``all`` (the three in order, stopping at the first failure). Output lands under
+``<spark.checkpoint.dir>/tillwise``; the session must name that folder on a cluster. A database user
+and password are read from JDBC_USER and JDBC_PASSWORD.
 """
 
 from __future__ import annotations
@@ -29,26 +35,27 @@ def _database(args: argparse.Namespace) -> JdbcTarget | None:
     if not args.jdbc_url:
         return None
     given = {"driver": args.jdbc_driver, "user": os.environ.get("JDBC_USER"), "password": os.environ.get("JDBC_PASSWORD")}
-    return JdbcTarget(args.jdbc_url, args.jdbc_table, {name: value for name, value in given.items() if value})
+    return JdbcTarget(args.jdbc_url, args.jdbc_table, {name: value for name, value in given.items() if value}, args.jdbc_create_options)
 
 
 def _arguments(argv: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail store-mart refresh on Spark")
     parser.add_argument("stage", choices=[*refresh.STAGES, "all"], nargs="?", default="all")
     parser.add_argument("--source", help="folder holding the raw <table>.parquet landings")
-    parser.add_argument("--csv", help="with 'all': folder holding <table>.csv exports of the model tables instead")
+    parser.add_argument("--csv", help="with 'load' and 'all': folder holding <table>.csv exports of the model tables instead")
     parser.add_argument("--headings", help='with --csv: JSON file of {"table": {"column": "heading in the export"}}')
-    parser.add_argument("--quarantine", action="store_true", help="with 'all': set aside rows that break a constraint and go on")
+    parser.add_argument("--quarantine", action="store_true", help="with 'load' and 'all': set aside rows that break a constraint and go on")
     parser.add_argument("--jdbc-url", help="also publish to this database")
     parser.add_argument("--jdbc-table", default="store_mart")
     parser.add_argument("--jdbc-driver", help="class name of the JDBC driver")
+    parser.add_argument("--jdbc-create-options", default="", help="put behind CREATE TABLE if the database table is absent, such as its engine and sort order")
     args = parser.parse_args(argv)
-    if args.csv and (args.stage != "all" or args.source or args.quarantine):
-        parser.error("--csv goes with the stage 'all' and neither --source nor --quarantine")
-    if args.quarantine and args.stage != "all":
-        parser.error("--quarantine goes with the stage 'all'")
-    if args.stage != "publish" and not (args.source or args.csv):
-        parser.error("--source is required")
+    if (args.csv or args.quarantine) and args.stage not in ("load", "all"):
+        parser.error("--csv and --quarantine go with the stages 'load' and 'all'")
+    if args.csv and (args.source or args.quarantine):
+        parser.error("--csv goes with neither --source nor --quarantine")
+    if args.stage in ("load", "all") and not (args.source or args.csv):
+        parser.error("--source or --csv is required")
     return args
 
 
@@ -56,17 +63,24 @@ def main(argv: list[str] | None = None) -> int:
     args = _arguments(argv)
     spark = session(f"tillwise-{args.stage}")
     database = _database(args)
+    headings = json.loads(Path(args.headings).read_text("utf-8")) if args.headings else None
     try:
-        if args.stage == "load":
-            result = refresh.reload_sources(spark, args.source)
+        if args.stage == "load" and args.quarantine:
+            tables = refresh.load_with_quarantine(spark, args.source)
+            print("\n".join(f"{name} loaded to {folder}" for name, folder in tables.items()))
+        elif args.stage == "load":
+            if args.csv:
+                result = refresh.load_tables(spark, refresh.csv_tables(spark, args.csv, headings))
+            else:
+                result = refresh.reload_sources(spark, args.source)
             result.report.show(truncate=False)
             return 0 if result.passed else 1
-        if args.stage == "mart":
-            print(f"mart stored: {refresh.materialize_mart(spark, args.source).count()} rows")
+        elif args.stage == "mart":
+            mart = refresh.materialize_mart(spark, args.source) if args.source else refresh.mart_of_loaded_tables(spark)
+            print(f"mart stored: {mart.count()} rows")
         elif args.stage == "publish":
             print(f"serving table published: {refresh.publish_stored_mart(spark, database=database).count()} rows")
         elif args.csv:
-            headings = json.loads(Path(args.headings).read_text("utf-8")) if args.headings else None
             print(f"serving table published: {refresh.refresh_from_csv(spark, args.csv, headings, database=database).count()} rows")
         elif args.quarantine:
             print(f"serving table published: {refresh.refresh_with_quarantine(spark, args.source, database=database).count()} rows")
