@@ -1,7 +1,7 @@
-"""Store segments for assortment planning and a visitor forecast for staffing.
+"""Store segments for assortment planning, a visitor forecast for staffing, and the response to promotions.
 
-Neither has one right answer; both are plain, reproducible models built from the mart and the
-daily traffic with Spark's own operators.
+All are plain, reproducible models built from the mart, the daily traffic and the receipt items
+with Spark's own operators.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import half_away_quotient, unscaled, whole
 from tillwise.sources.warehouse import materialize
 
 SEGMENT_FEATURES = (
@@ -143,3 +144,47 @@ def forecast_accuracy(traffic: DataFrame, held_out_days: int = 14) -> DataFrame:
         F.avg(F.abs(actual - F.col("visitors_forecast"))).alias("mean_abs_error"),
         F.avg(F.abs(actual - F.coalesce("naive", F.lit(0)))).cast("double").alias("naive_abs_error"),
     )
+
+
+def promo_response(items: DataFrame, priced_coupons: DataFrame) -> DataFrame:
+    """Per product: how the units on a receipt rise with the depth of its coupon discount, in percent.
+
+    A least-squares line through all receipt items with positive revenue and quantity. The fit
+    needs only six sums for each product, which Spark combines map-side in whole numbers, so a product on very
+    many receipts is no burden and the result does not depend on the order of rows. Products with
+    fewer than three items or a single depth are left out.
+    """
+    granted = priced_coupons.groupBy("billnum", "material").agg(
+        F.sum("discount_amount").alias("amount"), F.count("discount_amount").alias("coupons")
+    )
+    sold = items.filter("material is not null and qty > 0 and rpa_sat > 0").join(granted, ["billnum", "material"], "left")
+    # Discount per coupon over unit price, in units of 0.0001 percent.
+    depth = half_away_quotient(
+        whole(unscaled(F.col("amount"), 12) * F.col("qty")), whole(whole(F.col("coupons")) * unscaled(F.col("rpa_sat"), 2) * 10_000)
+    )
+    points = sold.select("material", F.when(F.col("coupons") > 0, depth).otherwise(0).cast("decimal(38,0)").alias("x"), whole(F.col("qty")).alias("y"))
+    total = lambda column: F.sum(column).cast("decimal(38,0)")
+    sums = points.groupBy("material").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("x") != 0).alias("discounted_items"),
+        total(F.col("x")).alias("x"),
+        total(F.col("y")).alias("y"),
+        total(F.col("x") * F.col("x")).alias("xx"),
+        total(F.col("x") * F.col("y")).alias("xy"),
+        total(F.col("y") * F.col("y")).alias("yy"),
+    )
+
+    def together(a: str, b: str) -> Column:
+        """``items`` squared times the covariance of a and b, exactly."""
+        return (whole(F.col("items")) * F.col(a + b) - F.col(a) * F.col(b)).cast("double")
+
+    fitted = sums.filter("items >= 3").withColumns({"xx": together("x", "x"), "xy": together("x", "y"), "yy": together("y", "y")}).filter("xx > 0")
+    slope = F.col("xy") / F.col("xx")
+    return fitted.select(
+        "material",
+        "items",
+        "discounted_items",
+        F.round((F.col("y").cast("double") - slope * F.col("x").cast("double")) / F.col("items"), 6).alias("base_units"),
+        F.round(slope * 10_000, 6).alias("units_per_point"),
+        F.round(F.when(F.col("yy") > 0, slope * F.col("xy") / F.col("yy")), 6).alias("r_squared"),
+    )

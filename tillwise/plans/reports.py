@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import analytics as A
 from tillwise.operators import baskets as B
+from tillwise.operators import history as H
 from tillwise.operators import sketches as S
 from tillwise.operators import mart as M
+from tillwise.operators import monitoring as W
 from tillwise.operators import normalize as N
 from tillwise.operators import planning as P
 from tillwise.operators import repairs as R
 from tillwise.sources.raw import RawSources
+from tillwise.sources.layout import DEFAULT_END, DEFAULT_START
 from tillwise.sources.warehouse import materialize
 
 
@@ -246,3 +251,47 @@ def overdiscounted_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def month_close_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each store's month moved after it was first reported."""
     return A.month_close_restatements(RawSources.read(spark, source_dir).receipt_lines)
+
+
+def promo_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many more units of a product buyers take for each percent of coupon discount."""
+    _, model = _model(spark, source_dir)
+    return P.promo_response(model.bills_item, _priced(model))
+
+
+def sensor_outages(spark: SparkSession, source_dir: str, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:
+    """Runs of opening hours in which a door counter was silent although visitors were to be expected."""
+    raw = RawSources.read(spark, source_dir)
+    return W.sensor_outages(raw.stores, raw.traffic_intervals, start, end)
+
+
+def outage_sales(spark: SparkSession, source_dir: str, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:
+    """Sales days with silent door counters, and their conversion rate corrected for missed visitors."""
+    raw, model = _model(spark, source_dir)
+    return W.outage_sales(M.bill_lines(model.bills_head, model.bills_item), model.traffic, raw.stores, raw.traffic_intervals, start, end)
+
+
+def revenue_anomalies(spark: SparkSession, source_dir: str, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:
+    """Store days whose revenue is far from what the store usually takes on that weekday."""
+    return W.revenue_anomalies(_lines(spark, source_dir), RawSources.read(spark, source_dir).stores, start, end)
+
+
+def traffic_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every visitor count that a store day has had in the daily refreshes."""
+    return H.traffic_as_of(RawSources.read(spark, source_dir).traffic_intervals)
+
+
+def mart_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each landing date changed in every store's totals."""
+    raw = RawSources.read(spark, source_dir)
+    return H.mart_deltas(raw.stores, raw.promos, raw.receipt_lines, raw.traffic_intervals, raw.coupons)
+
+
+def load_diff(spark: SparkSession, source_dir: str, known_before: _dt.datetime = _dt.datetime(2024, 7, 1, H.REFRESH_HOUR)) -> DataFrame:
+    """Receipt items that changed between the load of an earlier refresh and that of all rows.
+
+    `history.load_differences` compares any two stored loads; here both are built and stored first.
+    """
+    lines = RawSources.read(spark, source_dir).receipt_lines
+    loads = (materialize(M.bill_lines(*N.receipt_model(rows))) for rows in (lines.filter(F.col("loaded_at") < F.lit(known_before)), lines))
+    return H.load_differences(*loads)
