@@ -56,6 +56,29 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.filter("false"), table).count() == 0
 
 
+def test_ties_go_to_the_smallest_ids(spark):
+    rows = [(i, [float(x * (i + 1) / 7) for x in (0.3, -0.1, 0.7)]) for i in range(40)]  # scaled copies of one vector
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id in (2, 39)")).toPandas()
+    near = {query: rows.sort_values("rank")["vec_id"].tolist() for query, rows in found.groupby("query_id")}
+    assert near == {2: [0, 1, 3, 4, 5], 39: [0, 1, 2, 3, 4]}
+
+
+def test_recall_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_VECTORS", 16)
+    draw = np.random.default_rng(2)
+    vectors = (draw.normal(size=(60, 12))[draw.integers(0, 60, 4000)] + 0.4 * draw.normal(size=(4000, 12))).round(3)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 40 = 0")).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        cosines = unit @ unit[query]
+        cosines[query] = -2
+        hits += len(set(rows["vec_id"]) & set(np.argsort(-cosines)[:5].tolist()))
+    assert found["query_id"].nunique() == 100 and hits >= 0.9 * 500
+
+
 # Made-up pages for the test.
 PAGE = (
     "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav>Menu</nav><div class='ad'>Buy</div>"

@@ -12,22 +12,26 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 400_000
 """Chunks remembered by a worker before it starts afresh; bounds memory, not results."""
 
 CHUNKS_A_LINE = 64
 
-TEXTS_AT_ONCE = 256
+BYTES_AT_ONCE = 2 << 20
+"""Text encoded in one go, unless a single one is longer."""
 
 _CHUNK_BREAK = re.compile(r"(?<=\S) ")
-_ODD_SPACE = re.compile(r"\A |\s ")
+_WHITE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_ODD_SPACE = rf"\A |{_WHITE} "  # in Arrow's notation, which knows only ASCII white space by name
 
 
 def byte_characters() -> list[str]:
@@ -94,35 +98,84 @@ class ByteCodec:
             if all(c in byte_of for c in token):
                 self.token_bytes[number] = bytes(byte_of[c] for c in token)
         self.opens_chunk = np.array([token[:1] == b" " for token in self.token_bytes])
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _forget(self) -> None:
+        """Start with no known chunks. Chunk k has the ids from starts[k] to starts[k] + sizes[k]."""
+        self.known: dict[str, int] = {}
+        self.ids, self.used = np.zeros(1 << 16, "<u4"), 0
+        self.starts, self.sizes = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+
+    def encode(self, texts: list[str | None] | pa.Array) -> list[np.ndarray]:
         """The ids of each whole text as unsigned 32-bit numbers; null and empty give none."""
-        split = [_CHUNK_BREAK.split(text) if _ODD_SPACE.search(text) else text.split(" ") for text in (t or "" for t in texts)]
+        if not len(texts):
+            return []
         if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        self._learn(set().union(*(parts[1:] for parts in split)) - self.known.keys())
-        heads = self._packed([parts[0] for parts in split])
-        known = self.known.__getitem__
-        return [np.frombuffer(head + b"".join(map(known, parts[1:])), "<u4") for head, parts in zip(heads, split, strict=True)]
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in encoded]
-
-    def _learn(self, fresh: set[str]) -> None:
-        """Encode chunks not seen before. Chunks without an inner space are encoded as lines of
-        many: there a token that begins with a space begins the next chunk."""
-        plain = [part for part in fresh if part and " " not in part]
-        others = [part for part in fresh if not part or " " in part]
-        self.known.update(zip(others, self._packed([" " + part for part in others]), strict=True))
-        if not plain:
-            return
-        lines = [" " + " ".join(plain[at : at + CHUNKS_A_LINE]) for at in range(0, len(plain), CHUNKS_A_LINE)]
-        ids = np.concatenate([np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-        cuts = [*np.flatnonzero(self.opens_chunk[ids]).tolist(), len(ids)]
-        packed = ids.tobytes()
-        self.known.update((part, packed[4 * cuts[i] : 4 * cuts[i + 1]]) for i, part in enumerate(plain))
+            self._forget()
+        chunks = self._chunks(pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, ""))
+        firsts = chunks.offsets.to_numpy()
+        flat = chunks.values
+        later = np.ones(len(flat), bool)
+        later[firsts[:-1]] = False
+        coded = flat.filter(pa.array(later)).dictionary_encode()
+        slots = self._slots(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        starts, sizes = np.empty(len(flat), np.int64), np.empty(len(flat), np.int64)
+        starts[later], sizes[later] = self.starts[slots], self.sizes[slots]
+        kept = self.used  # the first chunks of the texts are used once and then overwritten
+        starts[firsts[:-1]], sizes[firsts[:-1]] = self._stored(flat.take(pa.array(firsts[:-1])).to_pylist())
+        self.used = kept
+        stops = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(starts - stops[:-1], sizes) + np.arange(stops[-1])]
+        return np.split(ids, stops[firsts[1:-1]])
+
+    def _chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Each text cut at the spaces that follow a visible character; the spaces are left out."""
+        odd = pc.match_substring_regex(texts, _ODD_SPACE)
+        plain = pc.split_pattern(texts.filter(pc.invert(odd)), " ")
+        if not pc.any(odd).as_py():
+            return plain
+        cut = pa.array([_CHUNK_BREAK.split(text) for text in texts.filter(odd).to_pylist()], plain.type)
+        places = np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays([plain, cut]).take(pa.array(places))
+
+    def _slots(self, chunks: list[str]) -> np.ndarray:
+        """The number of each chunk, which is encoded first if it is new.
+
+        Chunks without an inner space are encoded as lines of many: there a token that begins with
+        a space begins the next chunk.
+        """
+        fresh = [chunk for chunk in chunks if chunk not in self.known]
+        plain = [chunk for chunk in fresh if chunk and " " not in chunk]
+        others = [chunk for chunk in fresh if not chunk or " " in chunk]
+        for group, store in ((plain, self._stored_lines), (others, lambda group: self._stored([" " + chunk for chunk in group]))):
+            if group:
+                first, last = len(self.known), len(self.known) + len(group)
+                self.starts, self.sizes = (_with_room(numbers, last) for numbers in (self.starts, self.sizes))
+                self.starts[first:last], self.sizes[first:last] = store(group)
+                self.known.update(zip(group, range(first, last), strict=True))
+        return np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Adds the ids of texts; returns them and their number in each text."""
+        encoded = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        self.ids = _with_room(self.ids, self.used + len(ids))
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        return ids, [len(one) for one in encoded]
+
+    def _stored(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each text are kept from now on: starts and sizes."""
+        start = self.used
+        _, sizes = self._encoded(texts)
+        stops = start + np.cumsum(sizes, dtype=np.int64)
+        return stops - sizes, np.array(sizes, np.int64)
+
+    def _stored_lines(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        start = self.used
+        ids, _ = self._encoded([" " + " ".join(chunks[at : at + CHUNKS_A_LINE]) for at in range(0, len(chunks), CHUNKS_A_LINE)])
+        starts = np.flatnonzero(self.opens_chunk[ids])
+        return start + starts, np.diff(np.append(starts, len(ids)))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for. A character may be split over several tokens, so
@@ -137,6 +190,27 @@ class ByteCodec:
         return character[np.cumsum(sizes) - sizes] if len(ids) else np.zeros(0, np.int64)
 
 
+def _with_room(numbers: np.ndarray, size: int) -> np.ndarray:
+    """``numbers``, or a copy of at least twice the length if they have no room for ``size``."""
+    if size <= len(numbers):
+        return numbers
+    grown = np.zeros(max(size, 2 * len(numbers)), numbers.dtype)
+    grown[: len(numbers)] = numbers
+    return grown
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices whose texts in ``column`` have about BYTES_AT_ONCE together."""
+    for batch in batches:
+        bytes_before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+        at = 0
+        while at < len(batch):
+            limit = BYTES_AT_ONCE + (bytes_before[at - 1] if at else 0)
+            until = max(int(np.searchsorted(bytes_before, limit, "right")), at + 1)
+            yield batch.slice(at, until - at)
+            at = until
+
+
 @lru_cache(maxsize=1)
 def codec_of(tokenizer_json: str) -> ByteCodec:
     """The codec of a Python worker, kept for its later tasks with the chunks it knows."""
@@ -148,16 +222,14 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(tokenizer_json)
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                ids = codec.encode(texts)
-                starts = [codec.character_starts(text, own) for text, own in zip(texts, ids, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
-                    ["id", "ids", "starts"],
-                )
+        for part in text_slices(batches):
+            texts = [text or "" for text in part.column(1).to_pylist()]
+            ids = codec.encode(texts)
+            starts = [codec.character_starts(text, own) for text, own in zip(texts, ids, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
+                ["id", "ids", "starts"],
+            )
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))

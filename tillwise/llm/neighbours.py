@@ -32,6 +32,9 @@ MOST_CENTROIDS = 6_000
 PART_VECTORS = 20_000
 """A longer list is searched in parts of about this size, each by its own task."""
 
+DIGITS = 12
+"""Decimals of a cosine that count for the order; what lies beyond them is rounding error, hence a tie."""
+
 COPIES, COPY_RATIO = 6, 1.12
 BEAM, PROBE_RATIO, LEAST_PROBES = 48, 1.25, 12
 LINKS = 16
@@ -130,7 +133,7 @@ def nearest_neighbours(
     """The ``most`` rows of ``table`` with the largest cosine to each row of ``queries``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double
-    precision; ties go to the smaller id and a row is never its own neighbour. Vectors that are
+    precision; ties, to DIGITS decimals, go to the smaller id and a row is never its own neighbour. Vectors that are
     null, zero or hold null or non-finite components take no part, nor do those whose length is not
     the most common one. Ids must be unique. Fewer candidates than ``most`` are all returned.
     """
@@ -166,16 +169,19 @@ def nearest_neighbours(
         found = []
         for qa, qb, query in zip(asking["a"], asking["b"], asking["vector"], strict=True):
             rough = (vectors @ query) / lengths
-            near = np.argpartition(-rough, min(most + 4, len(rough) - 1))[: most + 5]
+            last = np.partition(rough, max(len(rough) - most - 1, 0))[max(len(rough) - most - 1, 0)]
+            near = np.flatnonzero(rough >= last - 10.0**-DIGITS * np.sqrt((query * query).sum()))
             exact = (vectors[near] * query).sum(1) / (lengths[near] * np.sqrt((query * query).sum()))
-            found += [(qa, qb, one, score) for at, score in zip(near, exact, strict=True) for one in held["ids"][at]]
+            ids = held["ids"].to_numpy()[near]
+            scored = sorted((-round(score, DIGITS), one, score) for own, score in zip(ids, exact.tolist(), strict=True) for one in own)
+            found += [(qa, qb, one, score) for _, one, score in scored[: most + 1]]
         return pd.DataFrame(found, columns=["qa", "qb", "vec_id", "score"])
 
     found = searches.select("a", "b", "vector", "list", "part").groupBy("list", "part").cogroup(
         postings.select("a", "b", "vector", "ids", "list", "part").groupBy("list", "part")
     ).applyInPandas(compared, schema)
     found = found.groupBy("qa", "qb", "vec_id").agg(F.max("score").alias("score"))
-    closest = Window.partitionBy("qa", "qb").orderBy(F.desc("score"), "vec_id")
+    closest = Window.partitionBy("qa", "qb").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     found = found.withColumn("nth", F.row_number().over(closest)).filter(F.col("nth") <= most + 1)
     answers = found.groupBy("qa", "qb").agg(F.sort_array(F.collect_list(F.struct("nth", "vec_id", "score"))).alias("near"))
     asked = asked.select(F.col("id").alias("query_id"), F.col("a").alias("qa"), F.col("b").alias("qb"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.byte_bpe import TEXTS_AT_ONCE, codec_of
+from tillwise.llm.byte_bpe import codec_of, text_slices
 from tillwise.sources.warehouse import Warehouse, new_run_id
 
 SEQUENCE_TOKENS = 2048
@@ -41,9 +41,9 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, most: int = SEQUENCE_TOK
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(tokenizer_json)
-        for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
+        for batch in text_slices(batches):
             rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), codec.encode(batch.column(1).to_pylist()), strict=True):
+            for doc, ids in zip(batch.column(0).to_pylist(), codec.encode(batch.column(1)), strict=True):
                 ids = np.append(ids, np.array([SEPARATOR], "<u4"))
                 stops = range((len(ids) - 1) % most + 1, len(ids) + 1, most)
                 for piece, stop in enumerate(stops):

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.llm.byte_bpe import TEXTS_AT_ONCE, codec_of, tokenizer_from_ranks
+from tillwise.llm.byte_bpe import codec_of, text_slices, tokenizer_from_ranks
 
 
 def digest_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -23,9 +23,9 @@ def digest_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(tokenizer_json)
         sha = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
+        for batch in text_slices(batches):
             counts, of_ids, of_text = [], [], []
-            for ids in codec.encode(batch.column(1).to_pylist()):
+            for ids in codec.encode(batch.column(1)):
                 counts.append(len(ids))
                 of_ids.append(sha(" ".join(map(str, ids.tolist())).encode()))
                 of_text.append(sha(codec.decode(ids)))
