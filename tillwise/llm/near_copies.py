@@ -2,7 +2,7 @@
 
 1. Every text becomes its set of word shingles. Texts with equal sets are one from here on.
 2. One hash per shingle assigns it to one of the signature's bins and ranks it there; each bin
-   keeps its minimum. Empty bins borrow from a non-empty bin chosen by hashing the bin's number
+   keeps its minimum. Empty bins borrow from the first non-empty bin in a random order of their own
    (optimal densification), so short texts get full signatures as well.
 3. Groups of bins form bands; texts that agree on a band share a bucket. The texts of a bucket form
    a star around the smallest id: each is compared with that centre, so a bucket of n texts gives
@@ -40,9 +40,20 @@ BANDS, ROWS = 64, 8
 BLOCK_SHINGLES = 1 << 18
 """Shingles on either side of a block of comparisons, 2 MB. Larger stars make more blocks."""
 
+FILTER_BITS = 1 << 27
+"""Size of the map of ids that share a bucket, 16 MB; bounds memory, not results."""
+
+SETS_AT_ONCE = 2048
+"""Signatures built in one go, 8 MB; very short texts make blocks of very many rows."""
+
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+# For every bin the order in which it asks the others for their minimum, and each one's turn in it.
+_DONORS = np.argsort(mixed(np.arange(_BINS * _BINS, dtype=np.uint64).reshape(_BINS, _BINS) + np.uint64(1)), 1).astype(np.int16)
+_TURNS = np.argsort(_DONORS, 1).astype(np.int16)
+QUICK_DONORS = 48
+
 
 def distinct_shingles(hashes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each row."""
@@ -60,13 +71,15 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     minima = minima.reshape(-1, _BINS)
     filled = minima != _EMPTY
     dense, rows, numbers = minima.copy(), *np.nonzero(~filled)
-    attempt = 0
-    while len(rows):
-        attempt += 1
-        donors = (mixed(numbers.astype(np.uint64) * np.uint64(1000003) + np.uint64(attempt)) % np.uint64(_BINS)).astype(np.int64)
+    for donor in _DONORS.T[:QUICK_DONORS]:
+        donors = donor[numbers]
         found = filled[rows, donors]
         dense[rows[found], numbers[found]] = minima[rows[found], donors[found]]
         rows, numbers = rows[~found], numbers[~found]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    for row, empty in zip(rows[starts], np.split(numbers, starts[1:]), strict=False):  # texts of few shingles
+        full = np.flatnonzero(filled[row])
+        dense[row, empty] = minima[row, full[_TURNS[np.ix_(empty, full)].argmin(1)]]
     return dense
 
 
@@ -83,11 +96,12 @@ def sketch_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 if len(filled):
                     for part, seed in enumerate((1, 2)):
                         names[part, filled] = [mixed(sets[i] + np.uint64(seed)).sum(dtype=np.uint64) for i in filled]
-                    dense = signatures([sets[i] for i in filled]).reshape(len(filled), BANDS, ROWS)
+                for some in np.split(filled, range(SETS_AT_ONCE, len(filled), SETS_AT_ONCE)) if len(filled) else ():
+                    dense = signatures([sets[i] for i in some]).reshape(len(some), BANDS, ROWS)
                     key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), dense.shape[:2])
                     for row in range(ROWS):
                         key = mixed(key * np.uint64(31) + dense[:, :, row])
-                    keys[filled] = key
+                    keys[some] = key
                 listed = [own if count else own[:0] for own, count in zip(keys.view(np.int64), counts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -165,7 +179,8 @@ def near_copy_classes(
     members.join(centres, "bucket").select("centre", "id").distinct().write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
     wanted = stars.select("id").distinct()
-    shingle_sets(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), shingle_words).write.parquet(f"{folder}/sets")
+    compared = likely_members(texts, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    shingle_sets(compared, shingle_words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     links = materialize(confirmed_links(similar_in_size(stars, sets), sets))
@@ -176,6 +191,22 @@ def near_copy_classes(
     return labelled(sketches, unique, classes, id_col)
 
 
+def likely_members(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``wanted``, before they are shuffled.
+
+    The wanted ids set bits in a map of FILTER_BITS, held in at most 4096 rows of 4 KB, so what is
+    broadcast has a fixed bound. No wanted row is lost; with very many wanted ids more rows pass.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (at % 8).cast("int"))
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"))
+    return found.filter(marked == 1).select(*rows.columns)
+
+
 def similar_in_size(stars: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of centre and member, without those that their sizes alone rule out."""
     sizes = sets.select("id", "n_shingles")
