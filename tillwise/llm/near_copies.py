@@ -179,8 +179,9 @@ def near_copy_classes(
     members.join(centres, "bucket").select("centre", "id").distinct().write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
     wanted = stars.select("id").distinct()
-    compared = likely_members(texts, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    shingle_sets(compared, shingle_words).write.parquet(f"{folder}/sets")
+    # The exact join comes after the sets are built, as Spark would else run it ahead of the filter.
+    sets = shingle_sets(likely_members(texts, wanted), shingle_words)
+    sets.join(wanted, "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     links = materialize(confirmed_links(similar_in_size(stars, sets), sets))
