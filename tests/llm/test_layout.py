@@ -120,3 +120,16 @@ def test_names_that_only_contain_a_mark_are_no_marks():
         assert text(f"<body><div {wrapper}>{article}</div></body>") == ["A", "B"]
     assert text(f"<body><div class='sidebar'><article>Teaser</article></div>{article}</body>") == ["A", "B"]
     assert text("<body><div class='has-sidebar'>D</div><div class='sidebar'>E</div></body>") == ["D"]
+
+
+def test_odd_attributes_adverts_and_repeated_headlines(spark):
+    def text(body):
+        return [block.text for block in page_text.main_blocks(page_text.page_blocks(f"<article>{body}</article>")[0])]
+
+    assert text("<p title=it's>One</p><p title='a > b'>Two</p><p a=\"x'>y\" b>Three</p>") == ["One", "Two", "Three"]
+    assert text("<p>Before <span class='ad'>Buy <span>now</span></span>after</p><div class='ad-slot'>Buy</div>") == ["Before after"]
+    assert text("<p>A <b class=ads>unclosed</p><p>B <span class='header'>C</span></p>") == ["A", "B C"]
+    page = "<article><h1>Weather report</h1><p>Day {0}</p><p>Write a reply</p></article>"
+    pages = [(i, "http://h.example/", page.format(i)) for i in range(12)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Weather report\nDay {i}" for i in range(12)}

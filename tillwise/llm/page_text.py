@@ -30,7 +30,7 @@ LEAST_SHARE = 0.8
 LEAST_CLASS = 3
 HOST_PARTS = 64
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^<>"'])*)>|<[!?][^>]*>|[^<]+|<""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""(?<![\w:-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HEADING = re.compile(r"h[1-6]")
 
@@ -46,6 +46,9 @@ ASIDE_NAMES = {
     "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
     "sidebar", "sponsor", "sponsored", "subscribe",
 }
+ADVERT = re.compile(r"(?:ads?|advert|advertisement|promo|sponsor|sponsored)(?:[-_].*)?")
+"""Class, id or role of an advert, with or without a further part as in ``ad-slot``."""
+
 ARTICLE_TAGS = {"article", "main"}
 CLOSED_BY_BLOCK = {"p"}
 
@@ -62,6 +65,11 @@ class Block:
     wrapped: bool
     """In an article that stands as a whole inside navigation, a notice or the like."""
 
+    @property
+    def heads_article(self) -> bool:
+        """A headline belongs to its article even where a host uses it again and again."""
+        return self.article and bool(_HEADING.fullmatch(self.slot.rpartition("/")[2]))
+
 
 def is_aside(name: str, attributes: str) -> bool:
     """Whether a tag, or a whole class, id or role of it, names something beside the main text.
@@ -72,8 +80,11 @@ def is_aside(name: str, attributes: str) -> bool:
         return True
     if name in ("html", "body", *ARTICLE_TAGS):
         return False
-    found = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)]
-    return any(not ASIDE_NAMES.isdisjoint(value.split()) for kind, value in found if kind != "id" or not _HEADING.fullmatch(name))
+    found = [(kind.lower(), "".join(values).lower().split()) for kind, *values in _NAMES.findall(attributes)]
+    found = [words for kind, words in found if kind != "id" or not _HEADING.fullmatch(name)]
+    if name in INLINE:  # part of a sentence, unless it is an advert
+        return any(ADVERT.fullmatch(word) for words in found for word in words)
+    return any(word in ASIDE_NAMES or ADVERT.fullmatch(word) for words in found for word in words)
 
 
 def page_blocks(page: str) -> tuple[list[Block], Counter]:
@@ -87,12 +98,13 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
             blocks.append(Block(open_tags[-1][1], text, *open_tags[-1][2:]))
         pieces.clear()
 
+    advert, opened, below = "", 0, 0  # an advert within a line: its tag, how often that is open, and below which tags
     at = 0
     while match := _TOKEN.match(page, at):
         at = match.end()
         closing, name, attributes = match.groups()
         if name is None:
-            if match[0][:2] not in ("<!", "<?"):
+            if match[0][:2] not in ("<!", "<?") and not opened:
                 pieces.append(match[0])
             continue
         name = name.lower()
@@ -102,16 +114,19 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if name in INLINE and not (not closing and _NAMES.search(attributes)):
+        if name in INLINE:
+            if opened:
+                opened += 0 if name != advert else -1 if closing else 1
+            elif not closing and name not in VOID and is_aside(name, attributes):
+                advert, opened, below = name, 1, len(open_tags)
             continue
         if closing:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name), 0)
             if depth:
-                if name not in INLINE:
-                    end_block()
+                end_block()
                 del open_tags[depth:]
-            continue
-        if name in INLINE:
+                if depth < below:  # what held the advert has ended
+                    opened = 0
             continue
         end_block()
         while open_tags[-1][0] in CLOSED_BY_BLOCK or (name in ("li", "td", "tr", "dd", "dt", "option") and open_tags[-1][0] == name):
@@ -189,7 +204,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             texts = []
             for html, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 blocks, fixed = page_blocks(html)[0], set(fixed or ())
-                slots = [b for b in main_blocks(blocks) if not fixed or _token("text", b.slot, b.text) not in fixed]
+                slots = [b for b in main_blocks(blocks) if b.heads_article or not fixed or _token("text", b.slot, b.text) not in fixed]
                 texts.append("\n".join(block.text for block in slots))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(text) for text in texts], pa.int64())],
