@@ -10,6 +10,7 @@ from decimal import Decimal as D
 import fixtures as fx
 import pytest
 
+from tillwise.__main__ import _arguments
 from tillwise.model import RAW_SCHEMAS
 from tillwise.plans import backfill, refresh
 from tillwise.sources import layout
@@ -67,3 +68,11 @@ def test_a_replaced_month_gives_the_mart_of_the_true_lines(spark, tmp_path, ware
     assert coupon_rows == len(coupons)
     lines = backfill.stored_lines(spark, now).drop("month").collect()
     assert sorted(map(str, lines)) == sorted(map(str, spark.createDataFrame(truth, RAW_SCHEMAS["receipt_lines"]).collect()))
+
+
+def test_arguments_of_the_command_line():
+    export = ["--source", "/exports/march"]
+    assert _arguments(["month", "--month", "2024-03", *export]).month == dt.date(2024, 3, 1)
+    for wrong in (["month", *export], ["month", "--month", "2024-03"], ["all", "--month", "2024-03", *export], ["all", "--keep-lines", *export]):
+        with pytest.raises(SystemExit):
+            _arguments(wrong)

@@ -10,6 +10,11 @@ Each stage can also be scheduled by itself and works from what the one before it
     python -m tillwise mart
     python -m tillwise publish --jdbc-url jdbc:postgresql://host/db --jdbc-table store_mart
 
+One month of stored sales can be replaced by a corrected export of its receipt lines:
+
+    python -m tillwise all --source /landing/today --quarantine --keep-lines
+    python -m tillwise month --month 2024-03 --source /exports/receipt_lines_2024_03.parquet
+
 Stages: ``load`` (model tables with constraint checks), ``mart`` (gated store mart, of the loaded
 tables or with --source of the raw ones), ``publish`` (the stored mart to the serving table) and
 ``all`` (the three in order, stopping at the first failure). Output lands under
@@ -20,13 +25,16 @@ and password are read from JDBC_USER and JDBC_PASSWORD.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import os
 import sys
 from pathlib import Path
 
-from tillwise.plans import refresh
+from tillwise.model import RAW_SCHEMAS
+from tillwise.plans import backfill, refresh
 from tillwise.session import session
+from tillwise.sources.layout import DateRangeError
 from tillwise.sources.run_lock import RunInProgress
 from tillwise.sources.serving import JdbcTarget
 
@@ -40,11 +48,13 @@ def _database(args: argparse.Namespace) -> JdbcTarget | None:
 
 def _arguments(argv: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail store-mart refresh on Spark")
-    parser.add_argument("stage", choices=[*refresh.STAGES, "all"], nargs="?", default="all")
-    parser.add_argument("--source", help="folder holding the raw <table>.parquet landings")
+    parser.add_argument("stage", choices=[*refresh.STAGES, "all", "month"], nargs="?", default="all")
+    parser.add_argument("--source", help="folder holding the raw <table>.parquet landings; with 'month' the Parquet export of its receipt lines")
     parser.add_argument("--csv", help="with 'load' and 'all': folder holding <table>.csv exports of the model tables instead")
     parser.add_argument("--headings", help='with --csv: JSON file of {"table": {"column": "heading in the export"}}')
     parser.add_argument("--quarantine", action="store_true", help="with 'load' and 'all': set aside rows that break a constraint and go on")
+    parser.add_argument("--keep-lines", action="store_true", help="with 'all' and --quarantine: keep the receipt lines, so that months can be replaced later")
+    parser.add_argument("--month", type=lambda text: dt.datetime.strptime(text, "%Y-%m").date(), help="with 'month': the month to replace, as YYYY-MM")
     parser.add_argument("--jdbc-url", help="also publish to this database")
     parser.add_argument("--jdbc-table", default="store_mart")
     parser.add_argument("--jdbc-driver", help="class name of the JDBC driver")
@@ -54,6 +64,10 @@ def _arguments(argv: list[str] | None) -> argparse.Namespace:
         parser.error("--csv and --quarantine go with the stages 'load' and 'all'")
     if args.csv and (args.source or args.quarantine):
         parser.error("--csv goes with neither --source nor --quarantine")
+    if args.keep_lines and not (args.stage == "all" and args.quarantine):
+        parser.error("--keep-lines goes with 'all' and --quarantine")
+    if (args.stage == "month") != bool(args.month) or args.month and not args.source:
+        parser.error("'month' needs --month and --source")
     if args.stage in ("load", "all") and not (args.source or args.csv):
         parser.error("--source or --csv is required")
     return args
@@ -80,10 +94,13 @@ def main(argv: list[str] | None = None) -> int:
             print(f"mart stored: {mart.count()} rows")
         elif args.stage == "publish":
             print(f"serving table published: {refresh.publish_stored_mart(spark, database=database).count()} rows")
+        elif args.stage == "month":
+            export = spark.read.schema(RAW_SCHEMAS[refresh.LINES]).parquet(args.source)
+            print(f"serving table published: {backfill.replace_month(spark, args.month, export, database=database).count()} rows")
         elif args.csv:
             print(f"serving table published: {refresh.refresh_from_csv(spark, args.csv, headings, database=database).count()} rows")
         elif args.quarantine:
-            print(f"serving table published: {refresh.refresh_with_quarantine(spark, args.source, database=database).count()} rows")
+            print(f"serving table published: {refresh.refresh_with_quarantine(spark, args.source, database=database, keep_lines=args.keep_lines).count()} rows")
         else:
             refresh.full_refresh(spark, args.source, database=database).show(100, truncate=False)
         return 0
@@ -91,7 +108,7 @@ def main(argv: list[str] | None = None) -> int:
         print(str(failed), file=sys.stderr)
         failed.report.show(100, truncate=False)
         return 1
-    except (RunInProgress, LookupError) as refused:
+    except (RunInProgress, LookupError, DateRangeError) as refused:
         print(str(refused), file=sys.stderr)
         return 1
 
