@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 from tillwise.llm import neighbours, page_text, shards
@@ -37,6 +39,47 @@ def test_groups_up_to_a_whole_shard_are_not_divided(spark):
     assert (few[few["link"] < 10].groupby("link")["shard"].nunique() == 1).all()
 
 
+def test_links_between_documents_cut_no_more_than_the_best_division(spark):
+    near = [(a, b) for part in range(3) for a, b in combinations(range(part, 12, 3), 2)]  # 0, 3, 6, 9 and so on
+    links = near[:5] + near[6:] + [(0, 1), (4, 5), (2, 3), (1, 0), (7, 7), (8, 99)]  # repeated, to itself, to no document
+    docs = spark.range(12).selectExpr("id", "cast(null as bigint) as link")
+    found = shards.propagate_shards(docs, 3, spark.createDataFrame(links, "a bigint, b bigint")).toPandas()
+    assert sorted(found.groupby("shard").size()) == [4, 4, 4]
+
+    real = {(min(link), max(link)) for link in links if len(set(link)) == 2 and max(link) < 12}
+    cut = lambda shard_of: sum(shard_of[a] != shard_of[b] for a, b in real)
+    divisions = (
+        {i: 0 if i in one else 1 if i in two else 2 for i in range(12)}
+        for one in combinations(range(12), 4) for two in combinations(sorted(set(range(12)) - set(one)), 4)
+    )
+    assert cut(dict(zip(found["id"], found["shard"]))) == min(map(cut, divisions)) == 3
+
+
+def test_planted_communities_are_found(spark):
+    draw = np.random.default_rng(3)
+    links = [(a, b) for a, b in combinations(range(200), 2) if draw.random() < (0.4 if a % 5 == b % 5 else 0.01)]
+    docs = spark.range(200).selectExpr("id", "cast(null as bigint) as link")
+    found = shards.propagate_shards(docs, 5, spark.createDataFrame(links, "a bigint, b bigint")).toPandas()
+    assert set(found.groupby("shard").size()) == {40}
+    shard_of = dict(zip(found["id"], found["shard"]))
+    planted = sum(a % 5 != b % 5 for a, b in links)
+    assert sum(shard_of[a] != shard_of[b] for a, b in links) <= 1.3 * planted
+
+
+def test_document_shards_of_odd_rows(spark, tmp_path):
+    texts = [None, "", "é", "é", "a" * 300_000, "a" * 300_000] + [f"text {i}" for i in range(40)] + ["copy"] * 30
+    rows = [(i if i else None, text, "x") for i, text in enumerate(texts)] + [(7, "text 1", "x")] * 3
+    spark.createDataFrame(rows, "doc_id bigint, text string, link string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = shards.document_shards(spark, str(tmp_path), 4).toPandas()
+    assert len(found) == len(rows) and found["doc_id"].isna().sum() == 1 and (found["doc_id"] == 7).sum() == 4
+    sizes = found.groupby("shard")["slot"].agg(["count", "nunique", "max"])
+    assert sizes["count"].max() - sizes["count"].min() <= 1 and (sizes["nunique"] == sizes["count"]).all()
+    assert (sizes["max"] == sizes["count"] - 1).all()
+    assert found["size"].sum() == sum(len((text or "").encode()) + 8 for _, text, _ in rows)
+    by_text = found.groupby(["text_crc32", "size"])["shard"].nunique()
+    assert by_text.max() == 2 and (by_text > 1).sum() == 1  # 30 copies fit into no shard of 20
+
+
 def test_neighbours_of_odd_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [row.tolist() for row in draw.normal(size=(60, 8))]
