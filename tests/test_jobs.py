@@ -11,8 +11,9 @@ from decimal import Decimal as D
 
 import fixtures as fx
 import pytest
-
 from oracle import assert_same
+from py4j.protocol import Py4JError
+
 from tillwise.model import MART_COLUMNS, MODEL_SCHEMAS, MODEL_TABLES, RAW_SCHEMAS
 from tillwise.operators import mart as M
 from tillwise.operators import quality as Q
@@ -130,6 +131,27 @@ def test_one_run_at_a_time(warehouse):
             pass
 
 
+def test_a_run_that_was_passed_by_releases_nothing(warehouse, monkeypatch):
+    touch, failures = run_lock._touch, iter(range(2))
+
+    def unreliable(warehouse, path, overwrite):
+        if overwrite and path.endswith(".lock") and next(failures, None) is not None:
+            raise Py4JError("the store does not answer")
+        touch(warehouse, path, overwrite)
+
+    monkeypatch.setattr(run_lock, "_touch", unreliable)
+    with run_lock.single_run(warehouse, beat=0.2):
+        with pytest.raises(run_lock.RunInProgress):  # touched again after two failures
+            with run_lock.single_run(warehouse, dead=4):
+                pass
+    with run_lock.single_run(warehouse, beat=60) as silent:
+        silent.release({})
+        with run_lock.single_run(warehouse, dead=1) as later:
+            with pytest.raises(run_lock.RunInProgress):
+                silent.release({})
+            later.release({})
+
+
 def test_quarantine_keeps_every_row_somewhere(spark, tmp_path, warehouse, odd_dir):
     run = "a-run"
     mart = refresh.refresh_with_quarantine(spark, odd_dir, warehouse, run)

@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.sources.warehouse import materialize
+
 
 def receipt_baskets(bills_item: DataFrame) -> DataFrame:
     """One row per receipt with a non-null product: its distinct products as an array."""
@@ -31,7 +33,7 @@ def frequent_itemsets(bills_item: DataFrame, min_support: float, max_size: int |
     Items are sorted in byte order; support is receipts over the number of receipts with at
     least one product.
     """
-    baskets = receipt_baskets(bills_item)
+    baskets = materialize(receipt_baskets(bills_item))  # counted here and read several times by the miner
     total = baskets.agg(F.count(F.lit(1)).alias("r")).scalar()
     partitions = bills_item.sparkSession.conf.get("spark.sql.shuffle.partitions")
     # FP-growth rounds its count threshold in floating point; mine slightly below it and apply

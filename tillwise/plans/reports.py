@@ -190,8 +190,15 @@ def approx_top_materials(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_receipts_by_store(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded one-percent sample of whole receipts, drawn per (receipt, store)."""
-    return S.sample_groups(_lines(spark, source_dir), ["billnum", "plant"], fraction, seed)
+    """A seeded one-percent sample of whole receipts, drawn per (receipt, store).
+
+    Only the raw lines of drawn receipts are cleaned and summed. A receipt number in use by several
+    stores is drawn for each of them, and its items are the same whichever store's line holds them.
+    """
+    raw = RawSources.read(spark, source_dir).receipt_lines
+    drawn = S.sample_groups(raw.select("billnum", "plant"), ["billnum", "plant"], fraction, seed).select("billnum").distinct()
+    heads, items = N.receipt_model(raw.join(drawn, "billnum", "left_semi"))
+    return M.bill_lines(S.sample_groups(heads, ["billnum", "plant"], fraction, seed), items)
 
 
 def material_pair_counts(spark: SparkSession, source_dir: str, min_support: float = 0.001) -> DataFrame:

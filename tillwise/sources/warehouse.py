@@ -16,7 +16,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     database: str = DATABASE
+    confirm: Callable[[], None] = field(default=lambda: None, compare=False, repr=False)
+    """Called before a release; raises if this run may not make one."""
 
     @classmethod
     def of(cls, spark: SparkSession, root: str | None = None, database: str = DATABASE) -> "Warehouse":
@@ -135,6 +138,7 @@ class Warehouse:
         for location in locations.values():
             if not is_complete(self.spark, location):
                 raise RuntimeError(f"refusing to release an incomplete write at {location}")
+        self.confirm()
         tables = sorted((self.released_locations() | locations).items())
         number = max(self._releases(), default=0) + 1
         release = self.spark.createDataFrame(tables, "table_name string, location string").coalesce(1)
