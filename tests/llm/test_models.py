@@ -67,3 +67,13 @@ def test_url_rules_and_odd_urls(spark):
     assert (found[0]["host"], found[0]["path"]) == ("www.example.com", "/en/1")
     assert (found[7]["host"], found[7]["path"]) == ("", "")
     assert urls.judge_urls(pages.filter("false")).count() == 0
+
+
+def test_trees_judge_unlabelled_urls_by_their_spelling(spark):
+    """Made-up URLs: long paths full of digits are blocked, short ones allowed; 400 have no rule."""
+    spelled = lambda i: f"a{i}-7{i}3/9{i}1/{i}{i}/x?p={i}&q=8{i}" if i % 2 else "about"
+    hosts = {i: f"{'bad' if i % 2 else 'good'}.org" if i < 800 else f"h{i % 7}.org" for i in range(1200)}
+    pages = spark.createDataFrame([(i, f"http://{host}/{spelled(i)}") for i, host in hosts.items()], "page_id bigint, url string")
+    found = urls.judge_urls(pages, [("block", "bad.org", "/"), ("allow", "good.org", "/")]).filter("rule is null").toPandas()
+    assert len(found) == 400
+    assert ((found["verdict"] == "block") == (found["page_id"] % 2 == 1)).mean() > 0.95

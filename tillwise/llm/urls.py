@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.warehouse import materialize
+from tillwise.sources.warehouse import Warehouse, materialize, new_run_id
 
 RULES = [
     ("allow", "com", "/"),
@@ -25,7 +25,7 @@ RULES = [
 """(verdict, host, beginning of the path). A rule covers its host and all subdomains."""
 
 LABELLED_URLS = 20_000
-"""At most this many distinct labelled URLs are used to fit the trees."""
+"""At most this many distinct labelled URLs are used to fit the trees; suffixes are counted over all."""
 
 FEATURES = [
     "url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_ratio", "hyphens",
@@ -92,13 +92,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_c
     known = lexical_features(judged.filter("match is not null").select("url", "host", "path", "match").distinct())
     known = known.withColumn("label", (F.col("match.verdict") == "block").cast("double"))
     sample = materialize(known.orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS))
-    # At most one row per suffix of a bounded sample.
-    suffixes = materialize(sample.groupBy("suffix").agg(F.avg("label").alias("rate"), F.count(F.lit(1)).alias("n")))
-    base = sample.agg(F.avg("label")).first()[0]
-    rate = F.coalesce((F.col("rate") * F.col("n") + F.lit(base or 0.0) * 5) / (F.col("n") + 5), F.lit(base or 0.0))
+    # Written to a file, whose size tells Spark whether the suffixes are few enough to broadcast.
+    folder = Warehouse.of(pages.sparkSession).path("url-suffixes", new_run_id())
+    known.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count(F.lit(1)).alias("n")).write.parquet(folder)
+    suffixes = pages.sparkSession.read.parquet(folder)
+    base = suffixes.agg(F.sum("blocked") / F.sum("n")).first()[0]
+    rate = F.coalesce((F.col("blocked") + F.lit(base or 0.0) * 5) / (F.col("n") + 5), F.lit(base or 0.0))
 
     def assembled(urls: DataFrame) -> DataFrame:
-        urls = urls.join(F.broadcast(suffixes), "suffix", "left")
+        urls = urls.join(suffixes, "suffix", "left")
         urls = urls.withColumn("suffix_rate", rate).withColumn("suffix_weight", F.log1p(F.coalesce("n", F.lit(0))).cast("double"))
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(urls)
 
