@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 from decimal import Decimal as D
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillwise.operators import mart as M
 from tillwise.operators import normalize as N
 from tillwise.operators import sketches as S
 from tillwise.plans import reports
-from tillwise.sources.raw import RawSources
+from tillwise.sources.raw import RawSources, read_raw
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +90,33 @@ def test_top_materials_are_the_heaviest(spark, medium_dir):
     assert must <= {r["material"] for r in got}
 
 
+def test_stored_sketches_count_receipts_of_any_period(spark, medium_dir, tmp_path):
+    raw = read_raw(spark, medium_dir, "receipt_lines").select("billnum", "plant", "calday").toPandas().dropna()
+    sketches = reports.store_receipt_sketches(spark, medium_dir)
+    days = sorted(raw["calday"].unique())
+    for first, last in ((days[0], days[-1]), (days[5], days[5]), (days[20], days[100])):
+        exact = raw[raw["calday"].between(first, last)].groupby("plant")["billnum"].nunique().to_dict()
+        found = {r["plant"]: r["estimate"] for r in S.distinct_between(sketches, "plant", first, last).collect() if r["plant"]}
+        assert found.keys() == exact.keys()
+        assert all(abs(found[plant] - n) <= max(1, 0.05 * n) for plant, n in exact.items())
+
+    found = {(r["plant"], r["period"], r["first_day"]): r["receipts_estimate"] for r in reports.distinct_receipts_any_period(spark, medium_dir).collect()}
+    for period, code in (("month", "M"), ("quarter", "Q"), ("year", "Y")):
+        starts = pd.to_datetime(raw["calday"]).dt.to_period(code).dt.start_time.dt.date
+        exact = raw.groupby(["plant", starts])["billnum"].nunique()
+        assert {key[0::2] for key in found if key[1] == period and key[0]} == set(exact.index)
+        assert all(abs(found[plant, period, start] - n) <= max(1, 0.05 * n) for (plant, start), n in exact.items())
+
+
+def test_a_receipt_of_several_days_counts_once(spark):
+    day = dt.date(2024, 1, 31)
+    rows = [("B1", "S", day), ("B1", "S", day + dt.timedelta(1)), ("B2", "S", day), (None, "S", day), ("B3", "S", None), (None, None, day)]
+    sketches = S.daily_distinct_sketches(spark.createDataFrame(rows, "bill string, store string, day date"), "store", "day", "bill")
+    found = {(r["store"], r["period"], r["first_day"].month): r["estimate"] for r in S.distinct_by_calendar(sketches, "store").collect()}
+    assert found["S", "year", 1] == 2 and found["S", "month", 1] == 2 and found["S", "month", 2] == 1 and found[None, "year", 1] == 0
+    assert S.distinct_between(sketches.filter("false"), "store", day, day).count() == 0
+
+
 def test_sample_keeps_whole_receipts_at_the_rate(spark, medium_dir, lines):
     sample = reports.sample_receipts_by_store(spark, medium_dir)
     kept = sample.select("billnum", "plant").distinct()

@@ -10,6 +10,9 @@ the sketch miss its rank guarantee for some store, that store alone is recompute
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from tillwise.sources.warehouse import materialize
 SKETCH_ACCURACY = 10_000
 BRACKET = 3.0 / SKETCH_ACCURACY
 
+# 2**12 registers: a distinct count is off by 1.6 % in the standard case, by 5 % hardly ever.
+DISTINCT_SKETCH_BITS = 12
+
 
 def _middle_ranks(n: F.Column) -> tuple[F.Column, F.Column]:
     """1-based ranks of the lower and upper middle values of n sorted values."""
@@ -122,6 +128,36 @@ def top_counts(values: DataFrame, key: str, k: int) -> DataFrame:
     return top.select(F.row_number().over(ranking).cast("int").alias("rank"), key, "count")
 
 
+def daily_distinct_sketches(rows: DataFrame, group: str, day: str, value: str) -> DataFrame:
+    """A sketch of the distinct ``value`` of every ``group`` and day: (group, ``day``, ``sketch``).
+
+    Distinct counts of days cannot be added up, as a value may occur on several; their sketches can
+    be merged. Rows without a day belong to no period and are left out, null values are not counted.
+    """
+    dated = rows.filter(F.col(day).isNotNull())
+    return dated.groupBy(group, F.col(day).alias("day")).agg(F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias("sketch"))
+
+
+def distinct_between(sketches: DataFrame, group: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Estimated distinct values of every group from ``first`` to ``last``, both included: (group, ``estimate``)."""
+    merged = sketches.filter(F.col("day").between(F.lit(first), F.lit(last))).groupBy(group)
+    return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
+
+
+def distinct_by_calendar(sketches: DataFrame, group: str) -> DataFrame:
+    """Estimated distinct values of every group in each month, quarter and year with rows.
+
+    (group, ``period``, ``first_day``, ``estimate``). Months are merged from days, quarters from
+    months and years from quarters, so each day's sketch is read once.
+    """
+    merge = F.hll_union_agg("sketch").alias("sketch")
+    found, finer = [], sketches.withColumnRenamed("day", "first_day")
+    for period in ("month", "quarter", "year"):
+        finer = finer.groupBy(group, F.trunc("first_day", period).alias("first_day")).agg(merge)
+        found.append(finer.select(group, F.lit(period).alias("period"), "first_day", F.hll_sketch_estimate("sketch").alias("estimate")))
+    return reduce(DataFrame.union, found)
+
+
 def sample_groups(rows: DataFrame, keys: list[str], fraction: float, seed: int) -> DataFrame:
     """Rows of a seeded Bernoulli sample of whole groups: each group kept with ``fraction``.
 

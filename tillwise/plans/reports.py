@@ -18,7 +18,7 @@ from tillwise.operators import planning as P
 from tillwise.operators import repairs as R
 from tillwise.sources.raw import RawSources
 from tillwise.sources.layout import DEFAULT_END, DEFAULT_START
-from tillwise.sources.warehouse import materialize
+from tillwise.sources.warehouse import Warehouse, materialize, new_run_id
 
 
 def _model(spark: SparkSession, source_dir: str) -> tuple[RawSources, M.ModelTables]:
@@ -182,6 +182,25 @@ def approx_distinct_bills(spark: SparkSession, source_dir: str) -> DataFrame:
     return est.select("plant", F.col("estimate").alias("bills_estimate"))
 
 
+def store_receipt_sketches(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
+    """Store one sketch of the receipts of every store and sales day; returns the stored table.
+
+    It answers how many different receipts a store had in any range of days
+    (:func:`tillwise.operators.sketches.distinct_between`) without the receipt lines. Copies and
+    items add no new receipt, so the raw lines are sketched as they are.
+    """
+    lines = RawSources.read(spark, source_dir).receipt_lines
+    warehouse = Warehouse.of(spark)
+    sketches = S.daily_distinct_sketches(lines, "plant", "calday", "billnum")
+    return spark.read.parquet(warehouse.write_once(sketches, warehouse.path("receipt-sketches", run or new_run_id())))
+
+
+def distinct_receipts_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct receipts per store and month, quarter and year, from stored daily sketches."""
+    found = S.distinct_by_calendar(store_receipt_sketches(spark, source_dir), "plant")
+    return found.withColumnRenamed("estimate", "receipts_estimate")
+
+
 def approx_top_materials(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty products on the most receipt lines."""
     lines = N.clean_receipt_lines(RawSources.read(spark, source_dir).receipt_lines)
