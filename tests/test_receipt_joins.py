@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tillwise.model import MODEL_SCHEMAS, MODEL_TABLES
-from tillwise.operators import quality
+from tillwise.operators import quality, quarantine
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +26,7 @@ def joins_on_receipts(df) -> set[str]:
 
 def test_constraint_report_merges_receipts(stored):
     assert joins_on_receipts(quality.constraint_report(stored)) == {"SortMergeJoin"}
+
+
+def test_judging_items_merges_receipts(stored):
+    assert joins_on_receipts(quarantine.judge_rows(stored["bills_item"], "bills_item", stored)) == {"SortMergeJoin"}
