@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tillwise.model import MODEL_SCHEMAS, MODEL_TABLES
-from tillwise.operators import quality, quarantine
+from tillwise.operators import mart, quality, quarantine
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +30,7 @@ def test_constraint_report_merges_receipts(stored):
 
 def test_judging_items_merges_receipts(stored):
     assert joins_on_receipts(quarantine.judge_rows(stored["bills_item"], "bills_item", stored)) == {"SortMergeJoin"}
+
+
+def test_mart_of_stored_tables_merges_receipts(stored):
+    assert joins_on_receipts(mart.bill_lines(stored["bills_head"], stored["bills_item"])) == {"SortMergeJoin"}

@@ -28,8 +28,11 @@ from tillwise.sources.raw import RawSources
 
 
 def bill_lines(bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
-    """Receipt items with the store and date of their header; one row per (header, item) pair."""
-    return bills_head.join(bills_item, "billnum", "inner").select(
+    """Receipt items with the store and date of their header; one row per (header, item) pair.
+
+    Both sides grow with the receipts, so neither is broadcast, however small its files are.
+    """
+    return bills_head.hint("merge").join(bills_item, "billnum", "inner").select(
         "billnum", "plant", "calday", "material", "rpa_sat", "qty"
     )
 
