@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise.model import MODEL_SCHEMAS, MODEL_TABLES
 from tillwise.operators import mart, quality, quarantine
@@ -34,3 +35,8 @@ def test_judging_items_merges_receipts(stored):
 
 def test_mart_of_stored_tables_merges_receipts(stored):
     assert joins_on_receipts(mart.bill_lines(stored["bills_head"], stored["bills_item"])) == {"SortMergeJoin"}
+
+
+def test_rows_judged_before_merge_receipts(stored):
+    judged_before = stored["coupons"].withColumn("copies", F.lit(1))
+    assert joins_on_receipts(quarantine.judge_rows(judged_before, "coupons", stored)) == {"SortMergeJoin"}
