@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import measures
 from tillwise.functions.money import coupon_discount
-from tillwise.model import LINE_CONTENT, TRAFFIC_CONTENT
+from tillwise.model import LINE_CONTENT, MART_SCHEMA, TRAFFIC_CONTENT
+from tillwise.operators import mart as M
 
 REFRESH_HOUR = 5
 """Daily refreshes start at this hour and know the rows that landed before."""
 
 LINE_KEY = ["billnum", "plant", "calday", "material"]
+TOTALS = ["gross_revenue", "discount", "sold_quantity", "bills_count", "traffic", "promo_sold"]
 DELTAS = ["gross_revenue", "discount", "net_revenue", "sold_quantity", "bills_count", "traffic", "promo_sold"]
 
 
@@ -99,48 +101,72 @@ def _discount_changes(coupons: DataFrame, items: DataFrame, promos: DataFrame) -
     return priced.select("plant", F.inline(changes)).filter("landed is not null")
 
 
-def mart_deltas(stores: DataFrame, promos: DataFrame, receipt_lines: DataFrame, traffic_intervals: DataFrame, coupons: DataFrame) -> DataFrame:
-    """What the rows of each landing date changed in every store's totals.
+def totals_by_landing(stores: DataFrame, promos: DataFrame, receipt_lines: DataFrame, traffic_intervals: DataFrame, coupons: DataFrame) -> DataFrame:
+    """(plant, landed, totals): the unrounded totals of every store after each landing date that added to them.
 
     Every fact is dated by when it first could count: a line meets a receipt header on the later of
     their landing dates, a linked coupon its item, and so on. The signed changes of a store and
     date then add up to its totals on that date, for all dates in one pass and without reading any
-    history again. Totals are rounded as in the store mart before they are compared.
+    history again. Items are only built where a coupon names them.
     """
     landed = F.to_date("loaded_at")
+    receipt_lines = receipt_lines.filter("billnum is not null")
     lines = receipt_lines.groupBy(*LINE_CONTENT).agg(F.min(landed).alias("landed"))
-    items = lines.groupBy("billnum", "material", "landed").agg(F.sum("rpa_sat").alias("rpa_sat"), F.sum("qty").alias("qty"))
     headers = receipt_lines.groupBy("billnum", "plant", "calday").agg(F.min(landed).alias("header_landed"))
-    revenue = items.groupBy("billnum", "landed").agg(F.sum("rpa_sat").alias("gross_revenue"), F.sum("qty").alias("sold_quantity"))
-    sales = headers.join(revenue, "billnum").select("plant", F.greatest("landed", "header_landed").alias("landed"), "gross_revenue", "sold_quantity")
-
-    def first_dates(rows: DataFrame, key: str, date: str | Column, total: str) -> DataFrame:
-        """One more in ``total`` on the first date of every (plant, key)."""
-        return rows.groupBy("plant", key).agg(F.min(date).alias("landed")).select("plant", "landed", F.lit(1).cast("bigint").alias(total))
+    revenue = lines.groupBy("billnum", "landed").agg(F.sum("rpa_sat").alias("gross_revenue"), F.sum("qty").alias("sold_quantity"))
+    sales = headers.join(revenue, "billnum").withColumn("landed", F.greatest("landed", "header_landed"))
+    # A receipt counts once in a store, from the first date on which it has sales there.
+    first = F.row_number().over(Window.partitionBy("billnum", "plant").orderBy("landed")) == 1
+    sales = sales.select("plant", "landed", "gross_revenue", "sold_quantity", first.cast("bigint").alias("bills_count"))
 
-    bills = first_dates(headers, "billnum", "header_landed", "bills_count")
     visits = traffic_intervals.groupBy(*TRAFFIC_CONTENT).agg(F.min(landed).alias("landed")).select("plant", "landed", F.col("quantity").alias("traffic"))
     redeemed = coupons.withColumn("landed", landed).drop("loaded_at")
     redeemed = redeemed.join(promos.select("promo_id", "material").distinct(), ["promo_id", "material"], "left_semi")
+    wanted = redeemed.select(F.col("billnum").alias("c_billnum"), F.col("material").alias("c_material")).distinct()
+    # Null-safe on material, so that Spark adds no filter and both uses of the lines share one shuffle.
+    of_coupons = lines.join(wanted, (F.col("billnum") == F.col("c_billnum")) & F.col("material").eqNullSafe(F.col("c_material")), "left_semi")
+    items = of_coupons.groupBy("billnum", "material", "landed").agg(F.sum("rpa_sat").alias("rpa_sat"), F.sum("qty").alias("qty"))
     linked = redeemed.join(items.groupBy("billnum", "material").agg(F.min("landed").alias("item_landed")), ["billnum", "material"])
-    sold = first_dates(linked, "coupon_id", F.greatest("landed", "item_landed"), "promo_sold")
+    sold = linked.groupBy("plant", "coupon_id").agg(F.min(F.greatest("landed", "item_landed")).alias("landed"))
+    sold = sold.select("plant", "landed", F.lit(1).cast("bigint").alias("promo_sold"))
     discounts = _discount_changes(redeemed, items, promos)
 
-    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [sales, bills, visits, sold, discounts])
-    totals = ["gross_revenue", "discount", "sold_quantity", "bills_count", "traffic", "promo_sold"]
-    daily = changes.groupBy("plant", "landed").agg(*[F.coalesce(F.sum(total), F.lit(0)).alias(total) for total in totals])
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [sales, visits, sold, discounts])
+    daily = changes.groupBy("plant", "landed").agg(*[F.coalesce(F.sum(total), F.lit(0)).alias(total) for total in TOTALS])
     daily = daily.join(stores.select("plant"), "plant", "left_semi")
 
     dates = Window.partitionBy("plant").orderBy("landed")
-    so_far = daily.select("plant", "landed", *[F.sum(total).over(dates).alias(total) for total in totals])
-    gross, discount = F.col("gross_revenue"), F.col("discount").cast("decimal(38,12)")
+    so_far = daily.select("plant", "landed", *[F.sum(total).over(dates).alias(total) for total in TOTALS])
+    return so_far.withColumn("discount", F.col("discount").cast("decimal(38,12)"))
+
+
+def mart_versions(stores: DataFrame, promos: DataFrame, receipt_lines: DataFrame, traffic_intervals: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Every row that the store mart has had: the mart columns, with ``since`` and ``until``.
+
+    ``since`` is the landing date that brought the row about and ``until`` the date that replaced it,
+    null while it stands. Each store begins with a row without sales, whose ``since`` is null.
+    """
+    stores = stores.dropDuplicates(["plant"])
+    totals = totals_by_landing(stores, promos, receipt_lines, traffic_intervals, coupons)
+    start = stores.select("plant", F.lit(None).cast("date").alias("landed"))
+    until = F.lead("landed").over(Window.partitionBy("plant").orderBy("landed"))
+    spine = totals.unionByName(start, allowMissingColumns=True).withColumn("until", until).withColumnRenamed("landed", "since")
+    mart = M.mart_measures(spine.join(stores.select("plant", "store_name"), "plant"), ("plant", "store_name", "since", "until"))
+    return mart.select(*[F.col(f.name).cast(f.dataType) for f in MART_SCHEMA.fields], "since", "until")
+
+
+def mart_deltas(stores: DataFrame, promos: DataFrame, receipt_lines: DataFrame, traffic_intervals: DataFrame, coupons: DataFrame) -> DataFrame:
+    """What the rows of each landing date changed in every store's totals, as rounded in the store mart."""
+    so_far = totals_by_landing(stores, promos, receipt_lines, traffic_intervals, coupons)
+    dates = Window.partitionBy("plant").orderBy("landed")
+    gross, discount = F.col("gross_revenue"), F.col("discount")
     mart = so_far.select(
         "plant",
         "landed",
         measures.gross_revenue(gross).alias("gross_revenue"),
         measures.discount(discount).alias("discount"),
         measures.net_revenue(gross, discount).alias("net_revenue"),
-        *[measures.zero_filled(F.col(total), "bigint").alias(total) for total in totals[2:]],
+        *[measures.zero_filled(F.col(total), "bigint").alias(total) for total in TOTALS[2:]],
     )
     types = dict(mart.dtypes)
     moved = mart.select(F.col("landed").alias("landing_date"), "plant", *[(F.col(c) - F.lag(c, 1, 0).over(dates)).cast(types[c]).alias(c) for c in DELTAS])
