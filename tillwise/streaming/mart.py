@@ -8,12 +8,13 @@ the deliveries of all three tables that arrived together. For each batch the job
    of those receipts, stores of its door counts, and every store with a coupon whose id is among
    its coupons or on those receipt items;
 3. recomputes the mart rows of just those stores from the facts landed so far, with the same
-   operators as the batch mart, and upserts them into the stored mart;
+   operators as the batch mart, and upserts them into the stored mart. A mart kept by day gets the
+   rows that each landing day of the batch brought about, all in one pass;
 4. writes the full mart (one row per store, small) as a new snapshot and repoints the catalog
    table at it, so readers switch from one complete mart to the next.
 
 Stores the batch cannot change keep their rows. After every batch the stored mart equals the
-batch mart over everything landed so far.
+batch mart over everything landed so far, and a mart kept by day can be read as of any day.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.model import MART_COLUMNS, MART_SCHEMA, RAW_SCHEMAS
+from tillwise.operators import history as H
 from tillwise.operators import mart as M
 from tillwise.sources.raw import RawSources
 from tillwise.streaming.landing import StreamJob
-from tillwise.streaming.sinks import BatchLog, KeyedTable, run_available
+from tillwise.streaming.sinks import BATCH_COLUMN, BatchLog, KeyedHistory, KeyedTable, run_available
 
 FACTS = ("receipt_lines", "traffic_intervals", "coupons")
 
@@ -71,20 +73,15 @@ def touched_stores(lines_batch: DataFrame, traffic_batch: DataFrame, coupons_bat
     ).filter(F.col("plant").isNotNull()).distinct()
 
 
-def mart_for_stores(raw: RawSources, stores: DataFrame, restrict: bool = True) -> DataFrame:
-    """Mart rows of the given stores from raw facts, reading only the facts they depend on.
+def facts_of_stores(raw: RawSources, keep: DataFrame) -> RawSources:
+    """The facts that the mart rows of the stores in ``keep`` depend on.
 
     A store's sales come from receipts with a line in that store. Its coupons may point at receipts
     of other stores, and share their id with coupons of other stores, which decides where the id is
     priced. All lines of those receipts, all coupons with those ids and the store's door counts are
     all its mart row needs. Restricting the inputs first keeps a batch's work
-    proportional to the stores it touched rather than to the whole history. When every store is
-    being computed (``restrict=False``) the restriction is skipped.
+    proportional to the stores it touched rather than to the whole history.
     """
-    keep = stores.select("plant").distinct()
-    if not restrict:
-        totals = M.store_totals(M.ModelTables.from_raw(raw))
-        return M.store_performance(raw.stores, totals)
     coupon_ids = raw.coupons.join(keep, "plant", "left_semi").select("coupon_id").distinct()
     coupons = raw.coupons.join(coupon_ids, "coupon_id", "left_semi")
     receipts = (
@@ -94,13 +91,12 @@ def mart_for_stores(raw: RawSources, stores: DataFrame, restrict: bool = True) -
     )
     lines = raw.receipt_lines.join(receipts, "billnum", "left_semi")
     traffic = raw.traffic_intervals.join(keep, "plant", "left_semi")
-    subset = RawSources(raw.stores, raw.promo_types, raw.promos, lines, traffic, coupons)
-    model = M.ModelTables.from_raw(subset)
-    totals = M.store_totals(model)
-    restricted = M.StoreTotals(
-        *[t.join(keep, "plant", "left_semi") for t in (totals.sales, totals.discounts, totals.traffic, totals.coupon_counts)]
-    )
-    return M.store_performance(raw.stores.join(keep, "plant", "left_semi"), restricted)
+    return RawSources(raw.stores.join(keep, "plant", "left_semi"), raw.promo_types, raw.promos, lines, traffic, coupons)
+
+
+def mart_history(job: StreamJob) -> KeyedHistory:
+    """The stored mart of a job that keeps it by day, as it was after each landing day."""
+    return KeyedHistory(job.warehouse, job.folder("mart_rows"), MART_SCHEMA, ["plant"])
 
 
 def maintain_mart(
@@ -111,34 +107,44 @@ def maintain_mart(
     promos: DataFrame,
     streams: dict[str, DataFrame],
     table: str,
+    by_day: bool = False,
 ) -> DataFrame:
-    """Run the mart-maintaining stream over everything landed so far; returns the stored mart."""
+    """Run the mart-maintaining stream over everything landed so far; returns the stored mart.
+
+    With ``by_day`` the mart of every landing day is kept (:func:`mart_history`), however many days
+    land together.
+    """
     logs = {name: BatchLog(job.warehouse, job.folder("facts", name), RAW_SCHEMAS[name]) for name in FACTS}
-    mart_rows = KeyedTable(job.warehouse, job.folder("mart_rows"), MART_SCHEMA, ["plant"])
+    mart_rows = mart_history(job) if by_day else KeyedTable(job.warehouse, job.folder("mart_rows"), MART_SCHEMA, ["plant"])
+    current = mart_rows.as_of if by_day else mart_rows.current
+
+    def rows_of(raw: RawSources) -> DataFrame:
+        if by_day:
+            return H.mart_versions(raw.stores, raw.promos, raw.receipt_lines, raw.traffic_intervals, raw.coupons)
+        return M.store_performance_from_raw(raw)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        parts = {name: batch.filter(F.col("source") == name).select(f"{name}.*") for name in FACTS}
         for name in FACTS:
-            logs[name].write(parts[name], batch_id)
-        landed = {name: logs[name].read(before=batch_id + 1).drop("_batch") for name in FACTS}
+            logs[name].write(batch.filter(F.col("source") == name).select(f"{name}.*"), batch_id)
+        logged = {name: logs[name].read(before=batch_id + 1) for name in FACTS}
+        parts = {name: rows.filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN) for name, rows in logged.items()}
+        landed = {name: rows.drop(BATCH_COLUMN) for name, rows in logged.items()}
         raw = RawSources(stores, promo_types, promos, landed["receipt_lines"], landed["traffic_intervals"], landed["coupons"])
         if not mart_rows.committed(before=batch_id):
             # The first batch computes every store.
-            mart_rows.write(mart_for_stores(raw, stores, restrict=False), batch_id)
+            mart_rows.write(rows_of(raw), batch_id)
         else:
-            previous = mart_rows.current(before=batch_id)
+            previous = current(before=batch_id)
             touched = touched_stores(
                 parts["receipt_lines"], parts["traffic_intervals"], parts["coupons"],
                 landed["receipt_lines"], landed["coupons"],
             )
             unseen = stores.select("plant").join(previous.select("plant"), "plant", "left_anti")
             refresh = touched.unionByName(unseen).distinct()
-            mart_rows.write(mart_for_stores(raw, refresh), batch_id)
-        snapshot = mart_rows.current(before=batch_id + 1).orderBy("plant").coalesce(1)
+            mart_rows.write(rows_of(facts_of_stores(raw, refresh)), batch_id)
+        snapshot = current(before=batch_id + 1).orderBy("plant").coalesce(1)
         location = job.warehouse.write_once(snapshot, job.folder("snapshots", f"batch-{batch_id:012d}"))
         job.warehouse.expose(table, location)
-        batch.unpersist()
 
     run_available(tagged_union(streams), "append", handle, job.checkpoint("mart"))
     return job.warehouse.read(table).select(*MART_COLUMNS).orderBy("plant")
