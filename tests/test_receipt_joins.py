@@ -40,3 +40,9 @@ def test_mart_of_stored_tables_merges_receipts(stored):
 def test_rows_judged_before_merge_receipts(stored):
     judged_before = stored["coupons"].withColumn("copies", F.lit(1))
     assert joins_on_receipts(quarantine.judge_rows(judged_before, "coupons", stored)) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("table", ["bills_head", "traffic", "coupons"])
+def test_first_rows_of_keys_are_merged(stored, table):
+    plan = quarantine.judge_rows(stored[table], table, stored)._jdf.queryExecution().sparkPlan().toString()
+    assert set(re.findall(r"(\w+Join) \[coalesce\(", plan)) == {"SortMergeJoin"}
