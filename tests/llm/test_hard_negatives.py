@@ -65,6 +65,29 @@ def test_the_search_stops_early():
     assert sum(scored) < 200
 
 
+def test_lists_are_left_where_scoring_the_rest_costs_less():
+    """Among evenly spread vectors of many dimensions no threshold falls soon enough to end the search."""
+    vectors = np.random.default_rng(3).integers(-100, 100, (4000, 64))
+    lists = H.SortedLists(np.arange(4000), vectors)
+    read = []
+    lists.order = type("Counted", (np.ndarray,), {"__getitem__": lambda self, at: read.append(1) or np.asarray(self)[at]})(
+        vectors.shape, np.int64, np.argsort(vectors, axis=0, kind="stable")
+    )
+    (best,) = lists.best(vectors[0], [H.Wanted(np.ones(4000, bool))], 5)
+    scores = vectors @ vectors[0]
+    assert best == [(int(scores[row]), int(row)) for row in np.lexsort((np.arange(4000), -scores))[:5]]
+    assert len(read) <= 2
+
+
+def test_scores_too_large_for_floats(spark):
+    """Scores above 2^53 that differ by less than a float can tell."""
+    draw = np.random.default_rng(5)
+    rows = [(i, [250_000 + int(x) / 256 for x in draw.integers(0, 3, 6)], i % 2, "x") for i in range(60)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = H.hard_negatives(table, table.filter("vec_id % 10 = 0"))
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(rows, range(0, 60, 10)))
+
+
 def test_no_rows(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert H.hard_negatives(table, table).count() == 0

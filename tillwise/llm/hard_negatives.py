@@ -4,12 +4,17 @@ The search is Fagin's threshold algorithm. A block of rows keeps one sorted list
 an anchor all lists are read side by side from the end that its sign favours; every row met there is
 scored in full, and the scores that an unmet row could still reach fall from step to step. The search
 ends once that threshold is strictly below the last place of every window asked for, so that no row
-and no tie is missed, however the vectors are spread.
+and no tie is missed, however the vectors are spread. Where the threshold falls slowly, as among
+evenly spread vectors of many dimensions, reading the lists soon costs more than scoring the rows
+that were not met; these are then scored together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +44,20 @@ class Wanted:
     least: int = 0
     most: int = 0
 
-    def holds(self, scores: np.ndarray) -> np.ndarray:
-        if self.of is None:
-            return np.ones(len(scores), bool)
-        return (self.least * self.of <= 100 * scores) & (100 * scores <= self.most * self.of)
+    @property
+    def lowest(self) -> int | None:
+        return None if self.of is None else -(-self.least * self.of // 100)
+
+    @property
+    def highest(self) -> int | None:
+        return None if self.of is None else self.most * self.of // 100
+
+    def holds(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        held = self.allowed[rows]
+        return held if self.of is None else held & (self.lowest <= scores) & (scores <= self.highest)
 
     def out_of_reach(self, threshold: int) -> bool:
-        return self.of is not None and 100 * threshold < self.least * self.of
+        return self.of is not None and threshold < self.lowest
 
 
 class SortedLists:
@@ -53,35 +65,48 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
+
+    @cached_property
+    def order(self) -> np.ndarray:
+        return np.argsort(self.vectors, axis=0, kind="stable")
+
+    def only(self, rows: np.ndarray) -> SortedLists:
+        return SortedLists(self.ids[rows], self.vectors[rows])
 
     def best(self, anchor: np.ndarray, windows: list[Wanted], count: int) -> list[list[tuple[int, int]]]:
         """The first ``count`` (score, id) of each window: highest score first, then smallest id."""
         rows, dimensions = self.vectors.shape
         rising = anchor < 0
-        scores, met = np.zeros(rows, np.int64), np.zeros(rows, bool)
+        scores, met = np.zeros(rows, self.vectors.dtype), np.zeros(rows, bool)
         found: list[list[tuple[int, int]]] = [[] for _ in windows]
         waiting = list(range(len(windows)))
+        bounds = [window.lowest for window in windows]
         depth, step = 0, FIRST_STEP
-        while depth < rows and waiting:
-            until = min(depth + step, rows)
-            places = np.arange(depth, until)[:, None]
-            reached = self.order[np.where(rising, places, rows - 1 - places), np.arange(dimensions)]
-            fresh = np.unique(reached[~met[reached]])
-            met[fresh] = True
-            scores[fresh] = self.vectors[fresh] @ anchor
-            threshold = int(self.vectors[reached[-1], np.arange(dimensions)] @ anchor)
-            depth, step = until, step * 4
-            seen = np.flatnonzero(met)
+        while waiting and not met.all():
+            threshold = None
+            if step * dimensions < rows - np.count_nonzero(met):
+                places = np.arange(depth, depth + step)[:, None]
+                reached = self.order[np.where(rising, places, rows - 1 - places), np.arange(dimensions)]
+                fresh = np.zeros(rows, bool)
+                fresh[reached] = True
+                fresh = np.flatnonzero(fresh & ~met)
+                met[fresh] = True
+                scores[fresh] = self.vectors[fresh] @ anchor
+                threshold = int(self.vectors[reached[-1], np.arange(dimensions)] @ anchor)
+                depth, step = depth + step, step * 4
+            else:
+                met[:] = True
+                scores = self.vectors @ anchor
+            seen = np.flatnonzero(met if None in bounds else met & (scores >= min(bounds)))
             for at in list(waiting):
                 window = windows[at]
-                held = seen[window.allowed[seen] & window.holds(scores[seen])]
+                held = seen[window.holds(seen, scores[seen])]
                 if len(held) > count:
                     last = np.partition(-scores[held], count - 1)[count - 1]
                     held = held[-scores[held] <= last]
                 held = held[np.lexsort((self.ids[held], -scores[held]))][:count]
                 found[at] = [(int(scores[row]), int(self.ids[row])) for row in held]
-                if window.out_of_reach(threshold) or len(held) == count and threshold < found[at][-1][0]:
+                if threshold is not None and (window.out_of_reach(threshold) or len(held) == count and threshold < found[at][-1][0]):
                     waiting.remove(at)
         return found
 
@@ -91,6 +116,13 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _multipliable(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The matrices as floats, which multiply faster, if every inner product of their rows is exact that way."""
+    largest = [max(int(matrix.max()), -int(matrix.min())) for matrix in matrices]
+    exact = largest[0] * largest[1] * matrices[0].shape[1] < 1 << 53
+    return [matrix.astype(float) if exact else matrix for matrix in matrices]
+
+
 def scaled_vectors(table: DataFrame, id_col: str, label_col: str, vector_col: str, scale: int = SCALE) -> DataFrame:
     """(id, label, vector) of the rows that take part, each component x as floor(scale * x)."""
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST_COMPONENT))
@@ -140,10 +172,12 @@ def hard_negatives(
         def search_cell(asked: pa.Table, block: pa.Table) -> pa.Table:
             found = []
             if len(asked) and len(block):
-                lists = SortedLists(block["id"].to_numpy(), _matrix(block["vector"]))
-                labels = block["label"].to_numpy()
-                for row, vector in zip(asked.drop_columns(["vector"]).to_pylist(), _matrix(asked["vector"]), strict=True):
-                    found += search(row, vector, lists, labels == row["label"])
+                asked = asked.sort_by("label")
+                vectors, sought = _multipliable(_matrix(block["vector"]), _matrix(asked["vector"]))
+                lists, labels = SortedLists(block["id"].to_numpy(), vectors), block["label"].to_numpy()
+                rows_asked = zip(asked.drop_columns(["vector"]).to_pylist(), sought, strict=True)
+                for label, alike in groupby(rows_asked, lambda one: one[0]["label"]):
+                    found += search(alike, lists, labels == label)
             return pa.Table.from_pylist(found, schema=fields)
 
         fields = pa.schema([(part.split()[0], pa.int64()) for part in schema.split(", ")])
@@ -153,17 +187,17 @@ def hard_negatives(
         place = Window.partitionBy(*keys).orderBy(F.desc(score), other)
         return found.withColumn("rank", F.row_number().over(place).cast("int")).filter(F.col("rank") <= count)
 
-    def search_positives(row: dict, vector: np.ndarray, lists: SortedLists, alike: np.ndarray) -> list[dict]:
-        (best,) = lists.best(vector, [Wanted(alike & (lists.ids != row["id"]))], positives)
-        return [{"anchor_id": row["id"], "positive_id": found, "positive_score": score} for score, found in best]
-
-    def search_negatives(row: dict, vector: np.ndarray, lists: SortedLists, alike: np.ndarray) -> list[dict]:
-        windows = [Wanted(~alike, one["positive_score"], least_percent, most_percent) for one in row["positives"]]
-        return [
-            {"anchor_id": row["id"], **one, "negative_id": found, "negative_score": score}
-            for one, best in zip(row["positives"], lists.best(vector, windows, negatives), strict=True)
-            for score, found in best
-        ]
+    def search_positives(asked: Iterator[tuple[dict, np.ndarray]], lists: SortedLists, alike: np.ndarray) -> Iterator[dict]:
+        lists = lists.only(alike)
+        for row, vector in asked:
+            (best,) = lists.best(vector, [Wanted(lists.ids != row["id"])], positives)
+            yield from ({"anchor_id": row["id"], "positive_id": found, "positive_score": score} for score, found in best)
+
+    def search_negatives(asked: Iterator[tuple[dict, np.ndarray]], lists: SortedLists, alike: np.ndarray) -> Iterator[dict]:
+        for row, vector in asked:
+            windows = [Wanted(~alike, one["positive_score"], least_percent, most_percent) for one in row["positives"]]
+            for one, best in zip(row["positives"], lists.best(vector, windows, negatives), strict=True):
+                yield from ({"anchor_id": row["id"], **one, "negative_id": found, "negative_score": score} for score, found in best)
 
     near = searched(wanted, search_positives, "anchor_id bigint, positive_id bigint, positive_score bigint")
     near = first_of(near, ["anchor_id"], "positive_score", "positive_id", positives)
