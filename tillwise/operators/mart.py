@@ -180,8 +180,9 @@ class ModelTables:
     store_traffic: DataFrame | None = None
 
     @classmethod
-    def from_raw(cls, raw: RawSources) -> "ModelTables":
-        heads, items = receipt_model(raw.receipt_lines)
+    def from_raw(cls, raw: RawSources, parts: int | None = None) -> "ModelTables":
+        """The model of ``raw``; with ``parts`` receipts are dealt into so many parts, see `receipt_model`."""
+        heads, items = receipt_model(raw.receipt_lines, parts)
         return cls(
             stores=raw.stores,
             promo_types=raw.promo_types,
@@ -189,7 +190,7 @@ class ModelTables:
             bills_head=heads,
             bills_item=items,
             traffic=rollup_daily_traffic(raw.traffic_intervals),
-            coupons=link_coupons(raw.coupons, raw.receipt_lines, raw.promos).drop("loaded_at"),
+            coupons=link_coupons(raw.coupons, raw.receipt_lines, raw.promos, parts).drop("loaded_at"),
             store_traffic=store_traffic(daily_traffic_intervals(raw.traffic_intervals)),
         )
 

@@ -26,6 +26,20 @@ from pyspark.sql import types as T
 from tillwise.model import LINE_CONTENT, MONEY, TRAFFIC_CONTENT
 
 
+LINES_AT_ONCE = 250_000
+"""Receipt lines that one task takes at a time, about, where lines are dealt out by receipt."""
+
+
+def receipt_parts(receipt_lines: DataFrame) -> int:
+    """Into how many parts to deal stored receipt lines, so that a task's memory does not grow with them.
+
+    Lines of few columns compress so well that adaptive execution would join millions of them into
+    one task. The lines are counted, for which Spark reads only the footers of Parquet files.
+    """
+    enough = -(-receipt_lines.count() // LINES_AT_ONCE)
+    return max(enough, receipt_lines.sparkSession.sparkContext.defaultParallelism)
+
+
 def conform_dimension(raw: DataFrame, mapping: dict[str, str], schema: T.StructType) -> DataFrame:
     """Project a source export onto a model table: ``mapping`` names the source column of every
     model column, and each value is cast to its declared type (a value that does not convert
@@ -66,7 +80,7 @@ def consolidate_bill_items(clean_lines: DataFrame) -> DataFrame:
     )
 
 
-def receipt_model(receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def receipt_model(receipt_lines: DataFrame, parts: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``(bills_head, bills_item)`` from raw receipt lines.
 
     Copies are removed first, by an aggregation that Spark combines map-side, so a line re-sent
@@ -74,7 +88,13 @@ def receipt_model(receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     partial-aggregated by their own keys. No step gathers a receipt, or a group of copies, in
     one task before it has been reduced; a receipt with very many items is split by adaptive
     skew handling when items meet their headers.
+
+    With ``parts`` the lines are dealt into so many parts by receipt instead. All further steps,
+    the join of headers and items included, then work within a part, so lines are shuffled once and
+    a task holds the distinct lines of its part only. One task reads all lines of a receipt.
     """
+    if parts is not None:
+        receipt_lines = receipt_lines.repartition(parts, "billnum")
     clean = clean_receipt_lines(receipt_lines)
     return derive_bill_headers(clean), consolidate_bill_items(clean)
 
@@ -97,19 +117,22 @@ def rollup_daily_traffic(traffic_intervals: DataFrame) -> DataFrame:
     )
 
 
-def link_coupons(coupons: DataFrame, receipt_lines: DataFrame, promos: DataFrame) -> DataFrame:
+def link_coupons(coupons: DataFrame, receipt_lines: DataFrame, promos: DataFrame, parts: int | None = None) -> DataFrame:
     """Coupons whose receipt line and whose promotion on that product both exist.
 
     Two semi joins: on (billnum, material) against the receipt lines and on (promo_id, material)
     against the promotions. Kept rows are returned unchanged and as often as they occur; nulls
     never match. The key sets are made distinct first, which Spark does map-side, so repeated
-    keys shrink before they are shuffled.
+    keys shrink before they are shuffled. With ``parts`` coupons and lines meet in so many parts.
     """
-    line_keys = receipt_lines.select("billnum", "material").distinct()
+    columns, line_keys = coupons.columns, receipt_lines.select("billnum", "material")
+    if parts is not None:
+        coupons, line_keys = (side.repartition(parts, "billnum", "material") for side in (coupons, line_keys))
+    line_keys = line_keys.distinct()
     promo_keys = promos.select("promo_id", "material").distinct()
     return coupons.join(line_keys, ["billnum", "material"], "left_semi").join(
         promo_keys, ["promo_id", "material"], "left_semi"
-    ).select(*coupons.columns)
+    ).select(*columns)
 
 
 def dedupe_coupons(linked_coupons: DataFrame) -> DataFrame:

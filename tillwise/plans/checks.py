@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.model import MODEL_SCHEMAS, MODEL_TABLES
 from tillwise.operators import mart as M
 from tillwise.operators import quality as Q
+from tillwise.operators.normalize import receipt_parts
 from tillwise.sources.raw import RawSources
 
 
 def _model(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    model = M.ModelTables.from_raw(RawSources.read(spark, source_dir))
+    raw = RawSources.read(spark, source_dir)
+    model = M.ModelTables.from_raw(raw, receipt_parts(raw.receipt_lines))
     return {t: model.table(t).select(*MODEL_SCHEMAS[t].fieldNames()) for t in MODEL_TABLES}
 
 
