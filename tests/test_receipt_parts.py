@@ -1,7 +1,8 @@
-"""Receipt lines dealt out by receipt: bounded tasks, the same rows."""
+"""Receipt lines dealt out by receipt: bounded tasks, one shuffle, the same rows."""
 
 from __future__ import annotations
 
+from tillwise.operators import mart as M
 from tillwise.operators import normalize as N
 from tillwise.plans import checks
 from tillwise.sources.raw import RawSources
@@ -11,6 +12,10 @@ def rows(df):
     return sorted(map(repr, df.collect()))
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
 def test_key_checks_deal_lines_into_more_parts_as_they_grow(spark, small_dir, monkeypatch):
     lines = RawSources.read(spark, small_dir).receipt_lines
     monkeypatch.setattr(N, "LINES_AT_ONCE", -(-lines.count() // 50))
@@ -20,6 +25,13 @@ def test_key_checks_deal_lines_into_more_parts_as_they_grow(spark, small_dir, mo
     assert {model[table].rdd.getNumPartitions() for table in ("bills_head", "bills_item")} == {parts}
 
 
+def test_bill_lines_shuffle_each_side_once(spark, odd_dir):
+    lines = RawSources.read(spark, odd_dir).receipt_lines
+    dealt = M.bill_lines(*N.receipt_model(lines, 5))
+    assert exchanges(dealt) == 2
+    assert rows(dealt) == rows(M.bill_lines(*N.receipt_model(lines)))
+
+
 def test_parts_change_no_linked_coupon(spark, odd_dir):
     raw = RawSources.read(spark, odd_dir)
     assert rows(N.link_coupons(raw.coupons, raw.receipt_lines, raw.promos, 5)) == rows(N.link_coupons(raw.coupons, raw.receipt_lines, raw.promos))

@@ -319,5 +319,6 @@ def load_diff(spark: SparkSession, source_dir: str, known_before: _dt.datetime =
     `history.load_differences` compares any two stored loads; here both are built and stored first.
     """
     lines = RawSources.read(spark, source_dir).receipt_lines
-    loads = (materialize(M.bill_lines(*N.receipt_model(rows))) for rows in (lines.filter(F.col("loaded_at") < F.lit(known_before)), lines))
+    parts = N.receipt_parts(lines)
+    loads = (materialize(M.bill_lines(*N.receipt_model(rows, parts))) for rows in (lines.filter(F.col("loaded_at") < F.lit(known_before)), lines))
     return H.load_differences(*loads)
