@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 from dataclasses import replace
 from decimal import Decimal as D
@@ -51,6 +52,35 @@ def test_a_discount_moves_when_an_earlier_match_lands(spark):
     assert discounts == {(1, "S1"): 0, (2, "S1"): 1, (3, "S1"): -1, (3, "S2"): 2, (4, "S2"): 1}
 
 
+def test_receipt_lines_are_shuffled_once_for_sales_and_coupons(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    tables = ("stores", "promos", "receipt_lines", "traffic_intervals", "coupons")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = H.mart_deltas(*[spark.createDataFrame([], RAW_SCHEMAS[t]) for t in tables])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shuffled = re.findall(r"(ReusedExchange \[.*\], )?Exchange hashpartitioning\(billnum#\d+, posnr#", plan)
+    assert shuffled.count("") == 1
+
+
+def test_coupons_and_lines_without_product_or_landing_time(spark):
+    # Made-up rows: a line and a coupon that name no product, and a line without landing time before a dated one.
+    day, sale = dt.datetime(2024, 1, 2, 9), dt.date(2024, 1, 1)
+    frame = lambda table, rows: spark.createDataFrame(rows, RAW_SCHEMAS[table])
+    lines = [("B1", 1, "S1", sale, None, D("7.00"), 1, day), ("B1", 2, "S1", sale, "A", D("10.00"), 1, None), ("B1", 3, "S1", sale, "A", D("30.00"), 1, day)]
+    coupons = [("C1", "S1", "B1", None, "P", sale, day), ("C2", "S1", "B1", "A", "P", sale, day)]
+    found = H.totals_by_landing(
+        frame("stores", [("S1", "one")]), frame("promos", [("P", "A", "002", D("10.00")), ("P", None, "002", D("10.00"))]),
+        frame("receipt_lines", lines), frame("traffic_intervals", []), frame("coupons", coupons),
+    )
+    totals = {row["landed"]: (row["promo_sold"], row["discount"]) for row in found.collect()}
+    assert totals[day.date()] == (1, D("2.00"))
+
+
 def test_load_differences(spark):
     schema = "billnum string, plant string, calday date, material string, rpa_sat decimal(18,2), qty bigint"
     day = dt.date(2024, 1, 1)

mart_deltas: shuffle receipt lines once and find the items of coupons once

Symptom: mart_deltas wrote 68 MB of shuffle data for 0.01 GB of landed tables.
Evidence: A join on the product made Spark filter the lines of coupons early, so they no longer shared a shuffle with the sales. The items of coupons were also found twice, with and without their revenue.
Fix: The joins of coupons and items compare products null-safely, and linking coupons reads the same items as pricing them.
Effect: at 1 GB of input CPU 1019 -> 801 s, shuffle 8.22 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.17 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5979 -> 4032 s, shuffle 50.68 -> 35.97 GB, spill 15.59 -> 7.87 GB, read 10.79 -> 7.04 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1016 -> 802 s, shuffle 7.84 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.16 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 680 -> 680 MB.

@@ -68,15 +68,26 @@ def load_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return matched.filter(~F.col("old").eqNullSafe(F.col("new"))).select(*LINE_KEY, change.alias("change"), *values)
 
 
-def _discount_changes(coupons: DataFrame, items: DataFrame, promos: DataFrame) -> DataFrame:
+def _of_items(coupons: DataFrame, items: DataFrame) -> DataFrame:
+    """``coupons`` with the columns of their items.
+
+    Coupons of a promotion name a product. The comparison is null-safe all the same: otherwise Spark
+    filters the receipt lines below ``items``, which then no longer share a shuffle with other uses.
+    """
+    items = items.withColumnsRenamed({"billnum": "i_billnum", "material": "i_material"})
+    same = (F.col("billnum") == F.col("i_billnum")) & F.col("material").eqNullSafe(F.col("i_material"))
+    return coupons.join(items, same).drop("i_billnum", "i_material")
+
+
+def _discount_changes(linked: DataFrame, items: DataFrame, promos: DataFrame) -> DataFrame:
     """(plant, landed, discount): what each landing date adds to and takes from the stores' discounts.
 
+    ``linked`` are coupons with the date on which their item first landed, and ``items`` what each date added to an item.
     A coupon id is priced by its first match, which may change when another match lands, and a
     price may change when more lines of the item land. Both are followed as spans of dates.
     """
     key = ["billnum", "material", "promo_id", "plant", "type_id", "discount"]
-    first_items = items.groupBy("billnum", "material").agg(F.min("landed").alias("item_landed"))
-    matches = coupons.join(first_items, ["billnum", "material"]).join(promos.select("promo_id", "material", "type_id", "discount"), ["promo_id", "material"])
+    matches = linked.join(promos.select("promo_id", "material", "type_id", "discount"), ["promo_id", "material"])
     order = F.struct(*[part for c in key for part in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))])
     best = matches.groupBy("coupon_id", F.greatest("landed", "item_landed").alias("start")).agg(F.min(order).alias("match"))
 
@@ -90,7 +101,7 @@ def _discount_changes(coupons: DataFrame, items: DataFrame, promos: DataFrame) -
         "billnum", "material", F.sum("rpa_sat").over(so_far).cast("decimal(18,2)").alias("rpa_sat"), F.sum("qty").over(so_far).alias("qty"),
         F.col("landed").alias("item_start"), F.lead("landed").over(so_far).alias("item_stop"),
     )
-    priced = best.join(versions, ["billnum", "material"]).select(
+    priced = _of_items(best, versions).select(
         "plant",
         F.greatest("start", "item_start").alias("start"),
         F.least("stop", "item_stop").alias("stop"),  # null while it lasts
@@ -126,10 +137,12 @@ def totals_by_landing(stores: DataFrame, promos: DataFrame, receipt_lines: DataF
     # Null-safe on material, so that Spark adds no filter and both uses of the lines share one shuffle.
     of_coupons = lines.join(wanted, (F.col("billnum") == F.col("c_billnum")) & F.col("material").eqNullSafe(F.col("c_material")), "left_semi")
     items = of_coupons.groupBy("billnum", "material", "landed").agg(F.sum("rpa_sat").alias("rpa_sat"), F.sum("qty").alias("qty"))
-    linked = redeemed.join(items.groupBy("billnum", "material").agg(F.min("landed").alias("item_landed")), ["billnum", "material"])
+    # The whole first row is taken, as the pricing of coupons needs all columns: so items are found once for both.
+    first = F.min(F.struct(F.col("landed").isNull().alias("undated"), "landed", "rpa_sat", "qty"))
+    linked = _of_items(redeemed, items.groupBy("billnum", "material").agg(first["landed"].alias("item_landed")))
     sold = linked.groupBy("plant", "coupon_id").agg(F.min(F.greatest("landed", "item_landed")).alias("landed"))
     sold = sold.select("plant", "landed", F.lit(1).cast("bigint").alias("promo_sold"))
-    discounts = _discount_changes(redeemed, items, promos)
+    discounts = _discount_changes(linked, items, promos)
 
     changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [sales, visits, sold, discounts])
     daily = changes.groupBy("plant", "landed").agg(*[F.coalesce(F.sum(total), F.lit(0)).alias(total) for total in TOTALS])
